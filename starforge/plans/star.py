@@ -22,7 +22,7 @@ from starforge.functions.text import clean_city, clean_state
 from starforge.functions.timestamps import parse_time, parse_time_strict
 from starforge.operators.first_seen import first_non_null
 from starforge.operators.ids import number_rows
-from starforge.operators.impute import median_fill, without_nan
+from starforge.operators.impute import median_fill
 from starforge.sources.raw import POSITION, read_table
 
 # Fill values for product categories with no source or English name.
@@ -211,45 +211,75 @@ def dim_time(orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fact
 
-def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = None) -> DataFrame:
+# Lookups of the fact, in the order their matches order the fact rows.
+ALL_LOOKUPS = ("customer", "product", "time", "location", "payment")
+
+
+def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = None,
+                lookups: tuple[str, ...] = ALL_LOOKUPS) -> DataFrame:
     """Fact rows before numbering, with the ordering columns that fix ``id_venta``.
 
     Rows: every (order row, item row) pair with equal order_id, multiplied by every
     match of each lookup (customer row, product row, time row, the customer row that
     gives the zip, main payment row); a lookup with no match gives one row with null.
 
+    ``lookups`` may leave out lookups a report does not need. The time and location
+    lookups match at most one row (one dimension row per parsed time and per zip), so
+    leaving them out never changes the rows; the customer, product and payment lookups
+    can multiply rows and are needed whenever rows are counted or summed.
+
     Plan: the order-item join and the payment lookup share the order_id partitioning.
     Both customer lookups (id and zip) are one join with the customers table joined to
     itself and to the small location dimension first, so the large side is shuffled by
-    customer_id once. Product and time lookups follow. Skewed keys (a busy product or
-    zip) are left to adaptive skew-join splitting; small sides are broadcast by
-    adaptive execution when their measured size allows.
+    customer_id once. Skewed keys (a busy product or zip) are left to adaptive
+    skew-join splitting; small sides are broadcast by adaptive execution when their
+    measured size allows.
     """
-    dims = dims or build_dimensions(raw)
+    dims = dict(dims or {})
+
+    def dim(name: str) -> DataFrame:
+        if name not in dims:
+            dims[name] = build_dimension(raw, name)
+        return dims[name]
+
     orders = raw["shop_orders"].select(
         F.col(POSITION).alias("_o"), "order_id", "customer_id",
         "order_purchase_timestamp", "order_delivered_customer_date")
     items = raw["order_items"].select(
         F.col(POSITION).alias("_i"), "order_id", "product_id", "price", "freight_value")
-    pairs = orders.join(items, "order_id")
-
-    payment = dims["dim_pago"].select("order_id", "id_pago")
-    customers = raw["customers"]
-    by_id = customers.select(F.col(POSITION).alias("id_cliente"), "customer_id")
-    location = dims["dim_ubicacion"].select(
-        F.col("geolocation_zip_code_prefix").alias("_zip"), "id_ubicacion")
-    by_zip = (customers.select(F.col(POSITION).alias("_cz"), "customer_id",
-                               F.col("customer_zip_code_prefix").alias("_zip"))
-              .join(location, "_zip", "left").drop("_zip"))
-    customer_lookup = by_id.join(by_zip, "customer_id")
-    product = dims["dim_producto"].select("product_id", "id_producto")
-    time = dims["dim_tiempo"].select(F.col("fecha").alias("_fecha"), "id_tiempo")
-
-    lines = (pairs.join(payment, "order_id", "left")
-             .join(customer_lookup, "customer_id", "left")
-             .join(product, "product_id", "left")
-             .withColumn("_purchase", parse_time_strict("order_purchase_timestamp", "purchase time")))
-    lines = lines.join(time, lines["_purchase"].eqNullSafe(time["_fecha"]), "left")
+    lines = orders.join(items, "order_id")
+    null_id = F.lit(None).cast("long")
+
+    if "payment" in lookups:
+        lines = lines.join(dim("dim_pago").select("order_id", "id_pago"), "order_id", "left")
+    else:
+        lines = lines.withColumn("id_pago", null_id)
+    if "customer" in lookups or "location" in lookups:
+        customers = raw["customers"]
+        by_id = customers.select(F.col(POSITION).alias("id_cliente"), "customer_id")
+        by_zip = customers.select(F.col(POSITION).alias("_cz"), "customer_id",
+                                  F.col("customer_zip_code_prefix").alias("_zip"))
+        if "location" in lookups:
+            location = dim("dim_ubicacion").select(
+                F.col("geolocation_zip_code_prefix").alias("_zip"), "id_ubicacion")
+            by_zip = by_zip.join(location, "_zip", "left")
+        else:
+            by_zip = by_zip.withColumn("id_ubicacion", null_id)
+        lines = lines.join(by_id.join(by_zip.drop("_zip"), "customer_id"), "customer_id", "left")
+    else:
+        lines = (lines.withColumn("id_cliente", null_id).withColumn("_cz", null_id)
+                 .withColumn("id_ubicacion", null_id))
+    if "product" in lookups:
+        lines = lines.join(dim("dim_producto").select("product_id", "id_producto"), "product_id", "left")
+    else:
+        lines = lines.withColumn("id_producto", null_id)
+    if "time" in lookups:
+        time = dim("dim_tiempo").select(F.col("fecha").alias("_fecha"), "id_tiempo")
+        lines = lines.withColumn("_purchase",
+                                 parse_time_strict("order_purchase_timestamp", "purchase time"))
+        lines = lines.join(time, lines["_purchase"].eqNullSafe(time["_fecha"]), "left")
+    else:
+        lines = lines.withColumn("id_tiempo", null_id)
     return lines.select(
         "_o", "_i", "_cz", "order_id",
         (F.col("price") + F.col("freight_value")).alias("total_venta"),
@@ -272,14 +302,22 @@ def fact_sales(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = No
 
 # ---------------------------------------------------------------- whole star
 
+def build_dimension(raw: dict[str, DataFrame], name: str) -> DataFrame:
+    if name == "dim_cliente":
+        return dim_customer(raw["customers"])
+    if name == "dim_ubicacion":
+        return dim_location(raw["geolocation"])
+    if name == "dim_producto":
+        return dim_product(raw["products"], raw["product_category_name_translation"])
+    if name == "dim_pago":
+        return dim_payment(raw["order_payments"])
+    if name == "dim_tiempo":
+        return dim_time(raw["shop_orders"])
+    raise KeyError(name)
+
+
 def build_dimensions(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "dim_cliente": dim_customer(raw["customers"]),
-        "dim_ubicacion": dim_location(raw["geolocation"]),
-        "dim_producto": dim_product(raw["products"], raw["product_category_name_translation"]),
-        "dim_pago": dim_payment(raw["order_payments"]),
-        "dim_tiempo": dim_time(raw["shop_orders"]),
-    }
+    return {name: build_dimension(raw, name) for name in STAR_TABLES[:-1]}
 
 
 @dataclass
@@ -301,7 +339,7 @@ def build_star(raw: dict[str, DataFrame]) -> Star:
 
 def publish(name: str, keyed: DataFrame) -> DataFrame:
     """The warehouse shape of one star table: its columns, in order, with their types."""
-    return keyed.select(*[F.col(c).cast(t).alias(c) if t not in ("decimal(10,2)",) else money(c).alias(c)
+    return keyed.select(*[money(c).alias(c) if t == "decimal(10,2)" else F.col(c).cast(t).alias(c)
                           for c, t in STAR_SCHEMAS[name]])
 
 
@@ -311,3 +349,49 @@ def publish_star(star: Star) -> dict[str, DataFrame]:
 
 def star_from_folder(spark, folder: str) -> Star:
     return build_star(read_star_inputs(spark, folder))
+
+
+# ---------------------------------------------------------------- jobs on a raw folder
+
+def dim_customer_job(spark, folder: str) -> DataFrame:
+    return publish("dim_cliente", dim_customer(read_table(spark, folder, "customers", position=True)))
+
+
+def dim_location_job(spark, folder: str) -> DataFrame:
+    return publish("dim_ubicacion", dim_location(read_table(spark, folder, "geolocation", position=True)))
+
+
+def dim_product_job(spark, folder: str) -> DataFrame:
+    return publish("dim_producto", dim_product(
+        read_table(spark, folder, "products", position=True),
+        read_table(spark, folder, "product_category_name_translation")))
+
+
+def dim_payment_job(spark, folder: str) -> DataFrame:
+    return publish("dim_pago", dim_payment(read_table(spark, folder, "order_payments", position=True)))
+
+
+def dim_time_job(spark, folder: str) -> DataFrame:
+    return publish("dim_tiempo", dim_time(read_table(spark, folder, "shop_orders", position=True)))
+
+
+def fact_sales_job(spark, folder: str) -> DataFrame:
+    return publish("fact_sales", fact_sales(read_star_inputs(spark, folder)))
+
+
+def sales_by_quarter(raw: dict[str, DataFrame]) -> DataFrame:
+    """Total sales and sale rows per purchase year and quarter over the star.
+
+    The time lookup matches at most one row, so the report joins the unnumbered fact
+    rows to the time dimension and never numbers the fact.
+    """
+    lines = sales_lines(raw, lookups=("customer", "product", "time", "payment"))
+    times = build_dimension(raw, "dim_tiempo").select("id_tiempo", "año", "trimestre")
+    return (lines.join(times, "id_tiempo", "left")
+            .groupBy(F.col("año").alias("year"), F.col("trimestre").alias("quarter"))
+            .agg(F.sum(money("total_venta")).cast("decimal(20,2)").alias("total_sales"),
+                 F.count(F.lit(1)).alias("sale_rows")))
+
+
+def sales_by_quarter_job(spark, folder: str) -> DataFrame:
+    return sales_by_quarter(read_star_inputs(spark, folder))
