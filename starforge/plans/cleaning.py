@@ -9,6 +9,7 @@ from starforge.functions.text import clean_city, clean_state
 from starforge.functions.timestamps import parse_time, parse_time_strict
 from starforge.operators.dedup import count_copies
 from starforge.operators.impute import median_fill
+from starforge.plans import duckdb_sql as _q
 from starforge.plans.star import SIZE_COLUMNS, translate_categories, zip_summary
 from starforge.sources.raw import POSITION, read_table
 
@@ -105,3 +106,33 @@ def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def geolocation_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     return geolocation_dedup(read_table(spark, folder, "geolocation"))
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+NORMALIZE_TEXT_SQL = f"""SELECT customer_id, {_q.city('customer_city')} AS city_clean,
+       {_q.state('customer_state')} AS state_clean FROM customers"""
+
+PARSE_ORDER_TIMES_SQL = f"""SELECT order_id, order_status,
+       {_q.time('order_purchase_timestamp')} AS purchased_at,
+       {_q.time('order_approved_at')} AS approved_at,
+       {_q.time('order_delivered_carrier_date')} AS carrier_at,
+       {_q.time('order_delivered_customer_date')} AS delivered_at,
+       {_q.time('order_estimated_delivery_date')} AS estimated_at
+FROM shop_orders"""
+
+FILL_CATEGORIES_SQL = """SELECT p.product_id, coalesce(p.product_category_name, 'sin_categoria') AS category_source,
+       coalesce(t.product_category_name_english, 'uncategorized') AS category_english
+FROM products p LEFT JOIN product_category_name_translation t
+  ON t.product_category_name = p.product_category_name"""
+
+IMPUTE_PRODUCT_SIZES_SQL = """SELECT product_id,
+  coalesce(product_weight_g, (SELECT median(product_weight_g) FROM products)) AS weight_g,
+  coalesce(product_length_cm, (SELECT median(product_length_cm) FROM products)) AS length_cm,
+  coalesce(product_height_cm, (SELECT median(product_height_cm) FROM products)) AS height_cm,
+  coalesce(product_width_cm, (SELECT median(product_width_cm) FROM products)) AS width_cm
+FROM products"""
+
+GEOLOCATION_DEDUP_SQL = """SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng,
+       geolocation_city, geolocation_state, count(*) AS copies
+FROM geolocation GROUP BY ALL"""

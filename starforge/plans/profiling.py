@@ -156,3 +156,19 @@ def preview_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 def key_skew_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     names = ("geolocation", "customers", "order_items")
     return key_skew_profile(read_raw_tables(spark, folder, names))
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+RAW_EXTRACT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS column_count"
+    for t in RAW_TABLES)
+
+KEY_SKEW_PROFILE_SQL = "WITH counts AS (" + " UNION ALL ".join(
+    f"SELECT '{source}' AS source, CAST({column} AS VARCHAR) AS key_value, count(*) AS rows, "
+    f"count(*) / (SELECT count(*) FROM {table}) AS share FROM {table} GROUP BY 2"
+    for source, table, column in SKEW_KEYS) + """),
+ranked AS (SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY rows DESC, key_value ASC NULLS LAST) AS INTEGER) AS rank,
+                  key_value, rows, share FROM counts)
+SELECT * FROM ranked WHERE rank <= 5"""

@@ -17,6 +17,7 @@ from starforge.functions.money import money
 from starforge.functions.text import clean_state
 from starforge.functions.timestamps import parse_time
 from starforge.operators.topk import top_k_per_group
+from starforge.plans import duckdb_sql as _q
 from starforge.plans.star import (NO_ENGLISH_CATEGORY, build_dimension, read_star_inputs,
                                   sales_lines, translate_categories)
 from starforge.sources.raw import read_raw_tables, read_table
@@ -468,3 +469,210 @@ def top_products_by_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_price_quantiles(_raw(spark, folder, "order_items", "products",
                                        "product_category_name_translation"))
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+
+_CATEGORY = ("CASE WHEN pr_id IS NULL THEN NULL ELSE coalesce((SELECT t.product_category_name_english "
+             "FROM product_category_name_translation t WHERE t.product_category_name = pr_cat), "
+             "'uncategorized') END")
+
+SALES_BY_STATE_SQL = f"""WITH {_q.sales_lines()}
+SELECT {_q.state('c1_state')} AS estado, CAST(sum({_q.money('total')}) AS DECIMAL(20,2)) AS total_sales,
+       count(*) AS sale_rows
+FROM lines GROUP BY 1"""
+
+SALES_BY_CATEGORY_SQL = f"""WITH {_q.sales_lines()}
+SELECT {_CATEGORY} AS categoria, CAST(sum({_q.money('total')}) AS DECIMAL(20,2)) AS total_sales,
+       CAST(sum({_q.money('freight')}) AS DECIMAL(20,2)) AS total_freight, count(*) AS sale_rows
+FROM lines GROUP BY 1"""
+
+SALES_BY_PAYMENT_TYPE_SQL = f"""WITH {_q.sales_lines()}
+SELECT payment_type AS tipo_pago, CAST(sum({_q.money('total')}) AS DECIMAL(20,2)) AS total_sales,
+       count(*) AS sale_rows
+FROM lines GROUP BY 1"""
+
+INSTALLMENT_PROFILE_SQL = f"""WITH {_q.sales_lines()},
+pays AS (SELECT payment_installments AS cuotas, count(*) AS payments FROM main_pay GROUP BY 1),
+sales AS (SELECT payment_installments AS cuotas, count(*) AS sale_rows,
+                 CAST(sum({_q.money('total')}) AS DECIMAL(20,2)) AS total_sales
+          FROM lines WHERE pay_id IS NOT NULL GROUP BY 1)
+SELECT CAST(p.cuotas AS INTEGER) AS cuotas, p.payments, coalesce(s.sale_rows, 0) AS sale_rows, s.total_sales
+FROM pays p LEFT JOIN sales s ON p.cuotas IS NOT DISTINCT FROM s.cuotas"""
+
+TOP_CATEGORIES_SQL = f"""WITH {_q.sales_lines()},
+totals AS (SELECT {_CATEGORY} AS categoria, CAST(sum({_q.money('total')}) AS DECIMAL(20,2)) AS total_sales
+           FROM lines WHERE pr_id IS NOT NULL GROUP BY 1),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, categoria ASC NULLS LAST) AS INTEGER) AS rank,
+                  categoria, total_sales FROM totals)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""WITH {_q.sales_lines()},
+sums AS (SELECT {_q.state('c1_state')} AS estado,
+                CAST(sum(CASE WHEN total IS NOT NULL AND freight IS NOT NULL THEN {_q.money('total')} END) AS DECIMAL(20,2)) AS total_sales,
+                CAST(sum(CASE WHEN total IS NOT NULL AND freight IS NOT NULL THEN {_q.money('freight')} END) AS DECIMAL(20,2)) AS total_freight
+         FROM lines GROUP BY 1)
+SELECT estado, total_sales, total_freight,
+       CASE WHEN total_sales <> 0 THEN CAST(total_freight AS DOUBLE) / CAST(total_sales AS DOUBLE) END AS freight_share
+FROM sums"""
+
+_PEOPLE = """o AS (SELECT DISTINCT * FROM shop_orders),
+c AS (SELECT DISTINCT customer_id, customer_unique_id FROM customers)"""
+
+REPEAT_CUSTOMERS_SQL = f"""WITH {_PEOPLE}
+SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS orders
+FROM o JOIN c USING (customer_id) GROUP BY 1 HAVING count(DISTINCT o.order_id) >= 2"""
+
+CUSTOMER_VALUE_SQL = f"""WITH {_PEOPLE},
+po AS (SELECT c.customer_unique_id, o.order_id, {_q.time('o.order_purchase_timestamp')} AS t
+       FROM o JOIN c USING (customer_id)),
+pp AS (SELECT customer_unique_id, count(DISTINCT order_id) AS orders, min(t) AS first_purchase,
+              max(t) AS last_purchase FROM po GROUP BY 1),
+links AS (SELECT DISTINCT customer_unique_id, order_id FROM po),
+it AS (SELECT DISTINCT * FROM order_items),
+sp AS (SELECT l.customer_unique_id, count(*) AS items,
+              round(sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                             THEN {_q.exact('price')} + {_q.exact('freight_value')} END), 2) AS spend
+       FROM links l JOIN it USING (order_id) GROUP BY 1)
+SELECT pp.customer_unique_id, pp.orders, coalesce(sp.items, 0) AS items,
+       CAST(coalesce(sp.spend, 0) AS DECIMAL(20,2)) AS spend, first_purchase, last_purchase
+FROM pp LEFT JOIN sp USING (customer_unique_id)"""
+
+AVERAGE_TICKET_BY_QUARTER_SQL = f"""WITH
+o AS (SELECT DISTINCT order_id, {_q.time('order_purchase_timestamp')} AS t FROM shop_orders),
+it AS (SELECT DISTINCT * FROM order_items),
+per_order AS (SELECT order_id, sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                                        THEN price + freight_value END) AS rev FROM it GROUP BY 1),
+j AS (SELECT o.order_id, o.t, p.rev FROM o JOIN per_order p USING (order_id) WHERE o.t IS NOT NULL)
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(quarter(t) AS INTEGER) AS quarter,
+       count(DISTINCT order_id) AS orders, sum(rev) AS revenue, sum(rev) / count(DISTINCT order_id) AS avg_ticket
+FROM j GROUP BY 1, 2"""
+
+DELIVERY_LEAD_TIME_BY_STATE_SQL = f"""WITH
+o AS (SELECT DISTINCT order_id, customer_id, {_q.time('order_purchase_timestamp')} AS p,
+             {_q.time('order_delivered_customer_date')} AS d, order_status FROM shop_orders),
+ok AS (SELECT * FROM o WHERE order_status = 'delivered' AND p IS NOT NULL AND d IS NOT NULL AND d >= p),
+st AS (SELECT DISTINCT customer_id, {_q.state('customer_state')} AS state FROM customers),
+per AS (SELECT DISTINCT ok.order_id, st.state, epoch(ok.d - ok.p) / 86400.0 AS days
+        FROM ok LEFT JOIN st USING (customer_id))
+SELECT state, count(DISTINCT order_id) AS delivered_orders, avg(days) AS avg_days, max(days) AS max_days
+FROM per GROUP BY 1"""
+
+LATE_DELIVERY_RATE_SQL = f"""WITH
+o AS (SELECT DISTINCT order_id, order_status, {_q.time('order_delivered_customer_date')} AS d,
+             {_q.time('order_estimated_delivery_date')} AS e FROM shop_orders),
+ok AS (SELECT * FROM o WHERE order_status = 'delivered' AND d IS NOT NULL AND e IS NOT NULL)
+SELECT CAST(year(e) AS INTEGER) AS year, CAST(month(e) AS INTEGER) AS month,
+       count(DISTINCT order_id) AS delivered_orders,
+       count(DISTINCT CASE WHEN CAST(d AS DATE) > CAST(e AS DATE) THEN order_id END) AS late_orders,
+       count(DISTINCT CASE WHEN CAST(d AS DATE) > CAST(e AS DATE) THEN order_id END) / count(DISTINCT order_id) AS late_share
+FROM ok GROUP BY 1, 2"""
+
+DAILY_ORDERS_SQL = f"""WITH {_PEOPLE},
+d AS (SELECT order_id, customer_id, CAST({_q.time('order_purchase_timestamp')} AS DATE) AS order_date FROM o)
+SELECT d.order_date, count(DISTINCT d.order_id) AS orders, count(DISTINCT c.customer_unique_id) AS buyers
+FROM d LEFT JOIN c USING (customer_id) WHERE d.order_date IS NOT NULL GROUP BY 1"""
+
+SELLER_REVENUE_SQL = f"""WITH
+it AS (SELECT DISTINCT * FROM order_items),
+per AS (SELECT seller_id, count(DISTINCT order_id) AS orders, count(*) AS items,
+               CAST(round(sum({_q.exact('price')}), 2) AS DECIMAL(20,2)) AS revenue,
+               CAST(round(sum({_q.exact('freight_value')}), 2) AS DECIMAL(20,2)) AS freight
+        FROM it GROUP BY 1),
+st AS (SELECT seller_id, CASE WHEN min({_q.state('seller_state')}) = max({_q.state('seller_state')})
+                                AND count(*) FILTER (WHERE {_q.state('seller_state')} IS NULL) = 0
+                              THEN min({_q.state('seller_state')}) END AS seller_state
+       FROM sellers GROUP BY 1)
+SELECT per.seller_id, st.seller_state, orders, items, revenue, freight FROM per LEFT JOIN st USING (seller_id)"""
+
+SELLER_TO_CUSTOMER_FLOWS_SQL = f"""WITH
+it AS (SELECT DISTINCT * FROM order_items),
+ss AS (SELECT DISTINCT seller_id, {_q.state('seller_state')} AS seller_state FROM sellers),
+oc AS (SELECT DISTINCT order_id, customer_id FROM shop_orders),
+cs AS (SELECT DISTINCT customer_id, {_q.state('customer_state')} AS customer_state FROM customers),
+os AS (SELECT DISTINCT oc.order_id, cs.customer_state FROM oc LEFT JOIN cs USING (customer_id)),
+f AS (SELECT DISTINCT it.*, ss.seller_state, os.customer_state
+      FROM it LEFT JOIN ss USING (seller_id) LEFT JOIN os USING (order_id))
+SELECT seller_state, customer_state, count(*) AS items, sum(price) AS revenue FROM f GROUP BY 1, 2"""
+
+_PRODUCT_CATEGORY = """pc AS (SELECT DISTINCT p.product_id,
+        coalesce(t.product_category_name_english, 'uncategorized') AS categoria
+      FROM (SELECT DISTINCT product_id, product_category_name FROM products) p
+      LEFT JOIN product_category_name_translation t ON t.product_category_name = p.product_category_name)"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = f"""WITH {_PRODUCT_CATEGORY},
+r AS (SELECT DISTINCT * FROM order_reviews),
+oc AS (SELECT DISTINCT i.order_id, pc.categoria FROM (SELECT DISTINCT order_id, product_id FROM order_items) i
+       JOIN pc USING (product_id)),
+l AS (SELECT DISTINCT r.*, oc.categoria FROM r JOIN oc USING (order_id))
+SELECT categoria, count(*) AS reviews, avg(review_score) AS avg_score FROM l GROUP BY 1"""
+
+REVIEW_RESPONSE_TIME_SQL = f"""WITH
+r AS (SELECT DISTINCT * FROM order_reviews),
+t AS (SELECT review_score, {_q.time('review_creation_date')} AS c, {_q.time('review_answer_timestamp')} AS a FROM r)
+SELECT review_score, count(*) AS reviews,
+       count(*) FILTER (WHERE c IS NOT NULL AND a IS NOT NULL) AS answered,
+       avg(CASE WHEN c IS NOT NULL AND a IS NOT NULL THEN epoch(a - c) / 3600.0 END) AS avg_answer_hours
+FROM t GROUP BY 1"""
+
+ORDER_STATUS_SUMMARY_SQL = """WITH
+o AS (SELECT DISTINCT order_id, order_status FROM shop_orders),
+i AS (SELECT DISTINCT order_id FROM order_items),
+p AS (SELECT DISTINCT order_id FROM order_payments WHERE payment_sequential = 1)
+SELECT order_status, count(DISTINCT o.order_id) AS orders,
+       count(DISTINCT CASE WHEN i.order_id IS NOT NULL THEN o.order_id END) AS with_items,
+       count(DISTINCT CASE WHEN p.order_id IS NOT NULL THEN o.order_id END) AS with_main_payment
+FROM o LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id) GROUP BY 1"""
+
+PAYMENT_RECONCILIATION_SQL = f"""WITH
+o AS (SELECT DISTINCT order_id FROM shop_orders),
+pd AS (SELECT order_id, sum({_q.exact('payment_value')}) AS paid FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+bl AS (SELECT order_id, sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                                 THEN {_q.exact('price')} + {_q.exact('freight_value')} END) AS billed
+       FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1),
+j AS (SELECT o.order_id, pd.paid, bl.billed FROM o LEFT JOIN pd USING (order_id) LEFT JOIN bl USING (order_id))
+SELECT order_id, CAST(paid AS DOUBLE) AS paid, CAST(billed AS DOUBLE) AS billed,
+       CAST(paid - billed AS DOUBLE) AS difference
+FROM j WHERE paid IS NULL OR billed IS NULL OR abs(paid - billed) > 0.01"""
+
+COHORT_RETENTION_SQL = f"""WITH {_PEOPLE},
+m AS (SELECT DISTINCT c.customer_unique_id,
+             date_trunc('month', CAST({_q.time('o.order_purchase_timestamp')} AS DATE)) AS month
+      FROM o JOIN c USING (customer_id) WHERE {_q.time('o.order_purchase_timestamp')} IS NOT NULL),
+co AS (SELECT customer_unique_id, min(month) AS cohort_month FROM m GROUP BY 1)
+SELECT CAST(co.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', co.cohort_month, m.month) AS INTEGER) AS month_offset,
+       count(DISTINCT m.customer_unique_id) AS people
+FROM m JOIN co USING (customer_unique_id) GROUP BY 1, 2"""
+
+CATEGORY_TRANSLATION_GAPS_SQL = """SELECT p.product_category_name, count(DISTINCT p.product_id) AS products
+FROM products p
+WHERE NOT EXISTS (SELECT 1 FROM product_category_name_translation t
+                  WHERE t.product_category_name = p.product_category_name)
+GROUP BY 1"""
+
+SELLER_REVIEW_SCORES_SQL = """WITH
+r AS (SELECT DISTINCT * FROM order_reviews),
+os AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+l AS (SELECT r.*, os.seller_id FROM r JOIN os USING (order_id))
+SELECT seller_id, count(*) AS reviews, avg(review_score) AS avg_score,
+       count(*) FILTER (WHERE review_score IN (1, 2)) AS low_scores
+FROM l GROUP BY 1"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """WITH
+o AS (SELECT DISTINCT order_id FROM shop_orders),
+per AS (SELECT order_id, count(*) AS n, count(DISTINCT product_id) AS np
+        FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1),
+j AS (SELECT coalesce(per.n, 0) AS items, coalesce(per.np, 0) AS np FROM o LEFT JOIN per USING (order_id))
+SELECT items, count(*) AS orders, avg(np) AS distinct_products_avg FROM j GROUP BY 1"""
+
+TOP_PRODUCTS_BY_QUARTER_SQL = f"""WITH
+o AS (SELECT DISTINCT order_id, CAST(year({_q.time('order_purchase_timestamp')}) AS INTEGER) AS year,
+             CAST(quarter({_q.time('order_purchase_timestamp')}) AS INTEGER) AS quarter
+      FROM shop_orders WHERE {_q.time('order_purchase_timestamp')} IS NOT NULL),
+c AS (SELECT o.year, o.quarter, i.product_id, count(*) AS items
+      FROM (SELECT DISTINCT * FROM order_items) i JOIN o USING (order_id) GROUP BY 1, 2, 3),
+r AS (SELECT year, quarter, CAST(row_number() OVER (PARTITION BY year, quarter ORDER BY items DESC, product_id) AS INTEGER) AS rank,
+             product_id, items FROM c)
+SELECT * FROM r WHERE rank <= 5"""

@@ -23,6 +23,7 @@ from starforge.functions.timestamps import parse_time, parse_time_strict
 from starforge.operators.first_seen import first_non_null
 from starforge.operators.ids import number_rows
 from starforge.operators.impute import median_fill
+from starforge.plans import duckdb_sql as _q
 from starforge.sources.raw import POSITION, read_table
 
 # Fill values for product categories with no source or English name.
@@ -395,3 +396,10 @@ def sales_by_quarter(raw: dict[str, DataFrame]) -> DataFrame:
 
 def sales_by_quarter_job(spark, folder: str) -> DataFrame:
     return sales_by_quarter(read_star_inputs(spark, folder))
+
+
+SALES_BY_QUARTER_SQL = f"""WITH {_q.sales_lines()}
+SELECT CAST(year({_q.time('purchase')}) AS INTEGER) AS year,
+       CAST(quarter({_q.time('purchase')}) AS INTEGER) AS quarter,
+       CAST(sum({_q.money('total')}) AS DECIMAL(20,2)) AS total_sales, count(*) AS sale_rows
+FROM lines GROUP BY 1, 2"""
