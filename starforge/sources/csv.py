@@ -100,3 +100,13 @@ def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str], *
             value = text.cast(dtype)
         out.append(value.alias(name))
     return raw.select(*out)
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str, *, multiline: bool = True) -> DataFrame:
+    """Read a raw table exported as CSV, columns bound by header name and typed.
+
+    Extra columns in the export are ignored; a missing column fails the read.
+    """
+    from starforge.sources.raw import RAW_SCHEMAS
+
+    return read_csv_typed(spark, path, RAW_SCHEMAS[table], multiline=multiline)

@@ -39,6 +39,44 @@ STAR_INPUTS = (
     "product_category_name_translation",
 )
 
+# Columns of each raw table as exported, with their types. Times are kept as text.
+RAW_SCHEMAS = {
+    "customers": {"customer_id": "string", "customer_unique_id": "string",
+                  "customer_zip_code_prefix": "int", "customer_city": "string",
+                  "customer_state": "string"},
+    "geolocation": {"geolocation_zip_code_prefix": "int", "geolocation_lat": "double",
+                    "geolocation_lng": "double", "geolocation_city": "string",
+                    "geolocation_state": "string"},
+    "shop_orders": {"order_id": "string", "customer_id": "string", "order_status": "string",
+                    "order_purchase_timestamp": "string", "order_approved_at": "string",
+                    "order_delivered_carrier_date": "string",
+                    "order_delivered_customer_date": "string",
+                    "order_estimated_delivery_date": "string"},
+    "order_items": {"order_id": "string", "order_item_id": "int", "product_id": "string",
+                    "seller_id": "string", "shipping_limit_date": "string", "price": "double",
+                    "freight_value": "double"},
+    "order_payments": {"order_id": "string", "payment_sequential": "int", "payment_type": "string",
+                       "payment_installments": "int", "payment_value": "double"},
+    "order_reviews": {"review_id": "string", "order_id": "string", "review_score": "int",
+                      "review_comment_title": "string", "review_comment_message": "string",
+                      "review_creation_date": "string", "review_answer_timestamp": "string"},
+    "products": {"product_id": "string", "product_category_name": "string",
+                 "product_name_lenght": "int", "product_description_lenght": "int",
+                 "product_photos_qty": "int", "product_weight_g": "double",
+                 "product_length_cm": "double", "product_height_cm": "double",
+                 "product_width_cm": "double"},
+    "sellers": {"seller_id": "string", "seller_zip_code_prefix": "int", "seller_city": "string",
+                "seller_state": "string"},
+    "product_category_name_translation": {"product_category_name": "string",
+                                          "product_category_name_english": "string"},
+}
+
+
+def schema_ddl(name: str) -> str:
+    """The raw table's columns as a DDL schema string."""
+    return ", ".join(f"`{c}` {t}" for c, t in RAW_SCHEMAS[name].items())
+
+
 # Column order row position, added on read and dropped before any output.
 POSITION = "_pos"
 
