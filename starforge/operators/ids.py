@@ -9,8 +9,9 @@ operator numbers rows 1..N in a total order without either problem:
    positions; blocks are ordered like the positions they hold.
 2. Rows are ranked inside their block with a window partitioned by block, so no window
    partition holds more rows than one block's positions yield.
-3. Block sizes form a small table (one row per block). A running sum over it gives
-   each block's offset, which is joined back.
+3. Block sizes are counted straight from the input (a partial aggregate: only one
+   count per block and task crosses the shuffle) and form a small table, one row per
+   block. A running sum over it gives each block's offset, which is joined back.
 
 Every step depends only on the data, never on sampled range bounds or on partition
 ids, so a recomputed partition (for example after an executor is lost) gets exactly the
@@ -36,9 +37,9 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str,
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     block = F.floor(order_cols[0] / F.lit(block_size)).cast("long")
-    ranked = (df.withColumn("_blk", block)
-              .withColumn("_rn", F.row_number().over(Window.partitionBy("_blk").orderBy(*order_cols))))
-    sizes = ranked.groupBy("_blk").agg(F.max("_rn").alias("_n"))
+    blocked = df.withColumn("_blk", block)
+    ranked = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy("_blk").orderBy(*order_cols)))
+    sizes = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_blk", (F.sum("_n").over(Window.orderBy("_blk")) - F.col("_n")).alias("_off"))
     return (ranked.join(offsets, "_blk")

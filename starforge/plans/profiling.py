@@ -172,3 +172,32 @@ KEY_SKEW_PROFILE_SQL = "WITH counts AS (" + " UNION ALL ".join(
 ranked AS (SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY rows DESC, key_value ASC NULLS LAST) AS INTEGER) AS rank,
                   key_value, rows, share FROM counts)
 SELECT * FROM ranked WHERE rank <= 5"""
+
+
+def raw_exploration(tables: dict[str, DataFrame]) -> DataFrame:
+    """The exploration report as rows: shapes, null columns, repeats and orphan keys.
+
+    Columns: section, subject, measure, value. Sections: 'profile' (per table: rows,
+    columns, columns with nulls, repeated rows), 'nulls' (per table.column holding
+    nulls: its null count) and 'orphans' (per relation: missing distinct keys).
+    """
+    from starforge.plans.checks import orphan_audit
+
+    profile = table_profile(tables)
+    measures = ("row_count", "column_count", "null_columns", "duplicate_rows")
+    shape = profile.select(F.explode(F.array(*[
+        F.struct(F.lit("profile").alias("section"), F.col("table_name").alias("subject"),
+                 F.lit(m).alias("measure"), F.col(m).cast("long").alias("value"))
+        for m in measures])).alias("r")).select("r.*")
+    nulls = (null_profile(tables).where((F.col("null_count") > 0) & (F.col("column_name") != TOTAL_ROW))
+             .select(F.lit("nulls").alias("section"),
+                     F.concat_ws(".", "table_name", "column_name").alias("subject"),
+                     F.lit("null_count").alias("measure"), F.col("null_count").alias("value")))
+    orphans = orphan_audit(tables).select(
+        F.lit("orphans").alias("section"), F.col("check").alias("subject"),
+        F.lit("missing_keys").alias("measure"), F.col("missing_keys").alias("value"))
+    return shape.unionByName(nulls).unionByName(orphans)
+
+
+def raw_exploration_job(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_exploration(read_raw_tables(spark, folder))
