@@ -27,7 +27,7 @@ def title(s):
     out = []
     for run in RUN.findall(s):
         if regex.match(r"\p{L}", run):
-            out.append(run[0].upper() + run[1:].lower())
+            out.append(run[0].title() + run[1:].lower())
         else:
             out.append(run)
     return "".join(out)
