@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Accuracy of the approximate quantiles that bracket an exact median: the bracket holds
+# about 4/accuracy of the rows, however many rows the column has.
+BRACKET_ACCURACY = 1_000_000
+
 
 def without_nan(c: str | Column) -> Column:
     """Treat NaN as missing, as the exports do, so it never counts as a value."""
@@ -14,19 +18,58 @@ def without_nan(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def exact_median(df: DataFrame, column: str, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """One row, one column ``median``: the exact median of the non-null values.
+
+    The middle value, or the mean of the two middle values for an even count. Built so
+    that no task ever holds more than a small slice of the column:
+
+    1. ``percentile_approx`` (bounded sketch, combined map-side) brackets the middle:
+       ``lo`` ranks below n/2 and ``hi`` above n/2 + 1.
+    2. One pass counts n and the rows below ``lo``.
+    3. Only distinct values inside [lo, hi] are grouped with their counts - about
+       4n/accuracy rows at most - and a running count over them finds the values at
+       the two middle ranks.
+    """
+    v = without_nan(column)
+    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
+    eps = 2.0 / accuracy
+    stats = values.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("b"))
+    lo = stats.select(F.col("b")[0]).scalar()
+    hi = stats.select(F.col("b")[1]).scalar()
+    n = stats.select("n").scalar()
+    below = values.where(F.col("v") < lo).select(F.count(F.lit(1))).scalar()
+    inside = (values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+              .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.select("v", (F.sum("c").over(running) + below).alias("upto"),
+                           (F.sum("c").over(running) + below - F.col("c")).alias("before"))
+    low_rank = F.floor((n + 1) / 2)
+    high_rank = F.floor(n / 2) + 1
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when((F.col("before") < rank) & (rank <= F.col("upto")), F.col("v")))
+
+    return ranked.agg(((at(low_rank) + at(high_rank)) / 2).alias("median"))
+
+
 def median_fill(df: DataFrame, columns: Sequence[str], *, exact: bool = True,
                 accuracy: int = 10_000) -> dict[str, Column]:
     """Return, per column, an expression filling its nulls with the column median.
 
-    The medians are one scalar subquery over ``df`` (all rows, repeats included), so
-    the fill stays a single lazy plan. ``exact`` uses ``median`` (the middle value, or
-    the mean of the two middle values); otherwise ``percentile_approx`` with the given
-    accuracy, whose answer is a value of the column within 1/accuracy of the true rank
-    and whose buffer does not grow with the data.
+    The medians are scalar subqueries over ``df`` (all rows, repeats included), so the
+    fill stays one lazy plan. ``exact`` gives the middle value, or the mean of the two
+    middle values (see :func:`exact_median`); otherwise ``percentile_approx`` with the
+    given accuracy, whose answer is a value of the column within 1/accuracy of the
+    true rank.
     """
+    fills = {}
     if exact:
-        stats = [F.median(without_nan(c)).alias(c) for c in columns]
-    else:
-        stats = [F.percentile_approx(without_nan(c), 0.5, accuracy).alias(c) for c in columns]
+        for c in columns:
+            fills[c] = F.coalesce(without_nan(c), exact_median(df, c).scalar())
+        return fills
+    stats = [F.percentile_approx(without_nan(c), 0.5, accuracy).alias(c) for c in columns]
     medians = df.select(F.struct(*stats).alias("m")).scalar()
     return {c: F.coalesce(without_nan(c), medians.getField(c)) for c in columns}

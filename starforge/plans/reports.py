@@ -84,7 +84,8 @@ def top_categories(raw: dict[str, DataFrame], k: int = 10) -> DataFrame:
     totals = (lines.join(cats, "id_producto").groupBy("categoria")
               .agg(_money_sum("total_venta").alias("total_sales")))
     ranked = top_k_per_group(totals.withColumn("_all", F.lit(0)), ["_all"],
-                             [F.desc_nulls_last("total_sales"), F.asc_nulls_last("categoria")], k)
+                             [F.desc_nulls_last("total_sales"), F.asc_nulls_last("categoria")], k,
+                             tiebreak=["categoria"])
     return ranked.select("rank", "categoria", "total_sales")
 
 
@@ -96,7 +97,7 @@ def top_cities(raw: dict[str, DataFrame], k: int = 10) -> DataFrame:
               .groupBy("ciudad", "estado").agg(_money_sum("total_venta").alias("total_sales")))
     ranked = top_k_per_group(totals.withColumn("_all", F.lit(0)), ["_all"],
                              [F.desc_nulls_last("total_sales"), F.asc_nulls_last("estado"),
-                              F.asc_nulls_last("ciudad")], k)
+                              F.asc_nulls_last("ciudad")], k, tiebreak=["ciudad", "estado"])
     return ranked.select("rank", "ciudad", "estado", "total_sales")
 
 

@@ -27,11 +27,29 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert schema == "struct<order_id:string,_tmp_metadata_row_index:bigint>"
 
 
-def test_single_partition_windows_only_over_block_tables(spark, data_root):
-    """Windows without a partition key must only run over the small per-block tables."""
-    df = star.fact_sales_job(spark, f"{data_root}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan()
-    text = plan.toString()
-    for line in text.splitlines():
-        if "Window [" in line and "windowspecdefinition(" in line and "RangeFrame" in line:
-            assert "sum(_n" in line or "sum(_rows" in line, line
+def _unpartitioned_windows(plan: str) -> list[str]:
+    found = []
+    for line in plan.splitlines():
+        if "Window [" not in line:
+            continue
+        for spec in line.split("windowspecdefinition(")[1:]:
+            first = spec.split(",")[0]
+            if " ASC " in first + " " or " DESC " in first + " ":
+                found.append(line)
+    return found
+
+
+def test_single_partition_windows_only_over_small_tables(spark, data_root):
+    """Windows without a partition key may only run over small derived tables: id
+    block sizes, per-file row counts and the values inside a median bracket."""
+    allowed = ["sum(_n", "sum(_rows", "sum(c#"]
+    seen = 0
+    for job in (star.fact_sales_job, star.dim_product_job, reports.top_categories_job):
+        extra = []
+        if job is reports.top_categories_job:
+            # The final ranking of a single-group top-k sees at most spread * k rows.
+            extra = ["row_number()"]
+        for line in _unpartitioned_windows(_plan(job(spark, f"{data_root}/sf0.001"))):
+            seen += 1
+            assert any(k in line for k in allowed + extra), line
+    assert seen > 0
