@@ -37,9 +37,9 @@ def exact_median(df: DataFrame, column: str, accuracy: int = BRACKET_ACCURACY) -
     stats = values.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("b"))
-    lo = stats.select(F.col("b")[0]).scalar()
-    hi = stats.select(F.col("b")[1]).scalar()
-    n = stats.select("n").scalar()
+    # One subquery, referenced three times; Spark computes it once.
+    bounds = stats.select(F.struct("n", "b").alias("s")).scalar()
+    n, lo, hi = bounds.getField("n"), bounds.getField("b")[0], bounds.getField("b")[1]
     below = values.where(F.col("v") < lo).select(F.count(F.lit(1))).scalar()
     inside = (values.where((F.col("v") >= lo) & (F.col("v") <= hi))
               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
