@@ -44,15 +44,17 @@ def exact_median(df: DataFrame, column: str, accuracy: int = BRACKET_ACCURACY) -
     inside = (values.where((F.col("v") >= lo) & (F.col("v") <= hi))
               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
     running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.select("v", (F.sum("c").over(running) + below).alias("upto"),
-                           (F.sum("c").over(running) + below - F.col("c")).alias("before"))
-    low_rank = F.floor((n + 1) / 2)
-    high_rank = F.floor(n / 2) + 1
+    # The middle ranks are projected into columns before aggregating: the subquery may
+    # come from a source read with generated ids, which aggregates must not evaluate.
+    ranked = inside.select(
+        "v", (F.sum("c").over(running) + below).alias("upto"),
+        (F.sum("c").over(running) + below - F.col("c")).alias("before"),
+        F.floor((n + 1) / 2).alias("low_rank"), (F.floor(n / 2) + 1).alias("high_rank"))
 
-    def at(rank: Column) -> Column:
-        return F.min(F.when((F.col("before") < rank) & (rank <= F.col("upto")), F.col("v")))
+    def at(rank: str) -> Column:
+        return F.min(F.when((F.col("before") < F.col(rank)) & (F.col(rank) <= F.col("upto")), F.col("v")))
 
-    return ranked.agg(((at(low_rank) + at(high_rank)) / 2).alias("median"))
+    return ranked.agg(((at("low_rank") + at("high_rank")) / 2).alias("median"))
 
 
 def median_fill(df: DataFrame, columns: Sequence[str], *, exact: bool = True,

@@ -86,8 +86,13 @@ TEXT_LENGTHS = {
 
 # ---------------------------------------------------------------- raw inputs
 
-def read_star_inputs(spark, folder: str) -> dict[str, DataFrame]:
-    """The seven raw tables the star needs, with file positions, pruned to used columns."""
+def read_star_inputs(spark, folder: str, fmt: str = "parquet",
+                     files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The seven raw tables the star needs, with file positions, pruned to used columns.
+
+    ``fmt`` is 'parquet' (``<table>.parquet``) or 'csv' (``<table>.csv``, or the file
+    names given in ``files``).
+    """
     cols = {
         "customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
                       "customer_city", "customer_state"],
@@ -102,6 +107,11 @@ def read_star_inputs(spark, folder: str) -> dict[str, DataFrame]:
         "product_category_name_translation": ["product_category_name",
                                               "product_category_name_english"],
     }
+    if fmt == "csv":
+        from starforge.sources.csv import read_raw_csv_table
+
+        return {name: read_raw_csv_table(spark, folder, name, position=True, files=files, columns=c)
+                for name, c in cols.items()}
     return {name: read_table(spark, folder, name, position=True, columns=c) for name, c in cols.items()}
 
 

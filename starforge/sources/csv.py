@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Whole-field texts read as null, as common data-frame CSV readers do.
@@ -110,3 +110,68 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, *, multiline: bool
     from starforge.sources.raw import RAW_SCHEMAS
 
     return read_csv_typed(spark, path, RAW_SCHEMAS[table], multiline=multiline)
+
+
+def with_csv_position(df: DataFrame) -> DataFrame:
+    """Add ``_pos`` (1-based file order) to a DataFrame read straight from CSV files.
+
+    CSV has no row index, but inside one file block a scan task yields rows in file
+    order, and ``monotonically_increasing_id`` taken at the scan counts them without
+    gaps. A row's position is therefore the rows of earlier (file, block) pairs plus
+    its distance from the block's first id. Per-block counts form a small table (one
+    row per block) that is broadcast. The ids are taken before any filter, and the
+    scan's split of files into tasks is fixed by the file listing, so a rerun or a
+    recomputed task gives the same positions.
+    """
+    scanned = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_mid"))
+    blocks = scanned.groupBy("_file", "_block").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    from starforge.sources.raw import MAX_BROADCAST_FILES, POSITION
+
+    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    return (scanned.join(offsets, ["_file", "_block"])
+            .withColumn(POSITION, F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1))
+            .drop("_file", "_block", "_mid", "_first", "_offset"))
+
+
+def read_raw_csv_table(spark: SparkSession, folder: str, name: str, *, position: bool = False,
+                       files: Mapping[str, str] | None = None,
+                       columns: list[str] | None = None) -> DataFrame:
+    """One raw table from a folder of CSV exports (``<name>.csv`` unless ``files`` maps
+    the table to another file name), typed and bound by header name; optionally with
+    ``_pos``. A missing file fails naming the table."""
+    from pyspark.errors import AnalysisException
+
+    from starforge.sources.raw import RAW_SCHEMAS, MissingTableError
+
+    path = f"{folder.rstrip('/')}/{(files or {}).get(name, name + '.csv')}"
+    try:
+        text = read_csv_text(spark, path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise MissingTableError(f"raw table '{name}' is missing: {path}") from exc
+        raise
+    if position:
+        text = with_csv_position(text)
+    wanted = columns or list(RAW_SCHEMAS[name])
+    missing = [c for c in wanted if c not in text.columns]
+    if missing:
+        raise ValueError(f"CSV export {path} lacks columns {missing}")
+    typed = []
+    for c in wanted:
+        dtype = RAW_SCHEMAS[name][c]
+        value = null_tokens_to_null(c)
+        if dtype in ("int", "bigint"):
+            value = value.cast("decimal(38,10)").cast(dtype)
+        elif dtype != "string":
+            value = value.cast(dtype)
+        typed.append(value.alias(c))
+    from starforge.sources.raw import POSITION
+
+    return text.select(*typed, *([POSITION] if position else []))
