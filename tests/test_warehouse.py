@@ -123,3 +123,14 @@ def test_csv_round_trip_of_the_fact(spark, data_root):
     want = fact_sales_job(spark, f"{data_root}/odd")
     assert got.dtypes == want.dtypes
     assert _rows(got) == _rows(want)
+
+
+def test_file_warehouse_refresh_is_repeatable(spark, data_root, odd_star, tmp_path):
+    target = str(tmp_path / "warehouse")
+    first = _rows(wh.refresh_star_files(spark, f"{data_root}/odd", target))
+    tables1 = {n: _rows(spark.read.parquet(f"{target}/{n}")) for n in STAR_TABLES}
+    second = _rows(wh.refresh_star_files(spark, f"{data_root}/odd", target))
+    tables2 = {n: _rows(spark.read.parquet(f"{target}/{n}")) for n in STAR_TABLES}
+    assert first == second and tables1 == tables2
+    published = publish_star(odd_star)
+    assert all(tables1[n] == _rows(published[n]) for n in STAR_TABLES)
