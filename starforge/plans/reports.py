@@ -18,9 +18,8 @@ from starforge.functions.text import clean_state
 from starforge.functions.timestamps import parse_time
 from starforge.operators.topk import top_k_per_group
 from starforge.plans import duckdb_sql as _q
-from starforge.plans.star import (NO_ENGLISH_CATEGORY, build_dimension, read_star_inputs,
-                                  sales_lines, translate_categories)
-from starforge.sources.raw import read_raw_tables, read_table
+from starforge.plans.star import build_dimension, read_star_inputs, sales_lines, translate_categories
+from starforge.sources.raw import read_raw_tables
 
 SUM_TYPE = "decimal(20,2)"
 

@@ -1,15 +1,13 @@
 """Staging, JDBC loads, reruns and load verification."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans import warehouse as wh
-from starforge.plans.star import STAR_TABLES, publish, publish_star
+from starforge.plans.star import STAR_TABLES, publish_star
 from starforge.session import fresh_subfolder
 from starforge.sources.csv import read_raw_csv
-from starforge.sources.jdbc import JdbcWarehouse, TableSpec
+from starforge.sources.jdbc import TableSpec
 
 
 def _rows(df):
