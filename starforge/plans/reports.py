@@ -115,8 +115,12 @@ def freight_share_by_state(raw: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- raw reports
 
 def _orders(raw) -> DataFrame:
-    """Distinct order rows with the parsed purchase time."""
-    return raw["shop_orders"].distinct().withColumn("_purchase", parse_time("order_purchase_timestamp"))
+    """Order rows with the parsed purchase time.
+
+    Reports built on it count distinct order ids or deduplicate the few columns they
+    keep, so exact repeated order rows count once without shuffling whole rows.
+    """
+    return raw["shop_orders"].withColumn("_purchase", parse_time("order_purchase_timestamp"))
 
 
 def _people(raw) -> DataFrame:
