@@ -60,6 +60,13 @@ def fresh_subfolder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created in the same run (never one passed in)."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path`` when it has one, else None."""
     if path.startswith("file:"):
