@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 # which Python's str.strip also removes. (?U) makes \s follow the Unicode White_Space set.
 EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
-# A maximal run of Unicode letters, or a maximal run of anything else.
-LETTER_OR_OTHER_RUN = r"(\p{L}+|\P{L}+)"
+# Any character that is not a Unicode letter.
+NON_LETTER = r"(\P{L})"
+# Marker put, with a space, after every non-letter so ``initcap`` starts a word there.
+_MARK = "\u0001 "
 
 
 def _col(c: str | Column) -> Column:
@@ -33,10 +35,14 @@ def title_runs(c: str | Column) -> Column:
 
     Digits, hyphens, apostrophes, combining marks and every other non-letter end a run,
     so "mogi-guaçu" gives "Mogi-Guaçu" and "3rd ave" gives "3Rd Ave". ``initcap`` alone
-    would only start words after a space.
+    starts words only after a space, so a marker and a space are put after every
+    non-letter, ``initcap`` runs, and the markers are taken out again. Each inserted
+    pair directly follows an original non-letter, so removing the pairs left to right
+    restores the text exactly, even when it already held the marker. All three steps
+    are code-generated string functions.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(LETTER_OR_OTHER_RUN), 1)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    marked = F.regexp_replace(_col(c), NON_LETTER, "$1" + _MARK)
+    return F.regexp_replace(F.initcap(marked), _MARK, "")
 
 
 def clean_city(c: str | Column) -> Column:

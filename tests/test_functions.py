@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from starforge.functions import clean_city, clean_state, money, parse_time, parse_time_strict
 from tests.bruteforce import city, state
 
-# Letters with and without accents, decomposed marks, digits, punctuation and padding.
-ALPHABET = st.sampled_from(list("aAbBzZçÇãÃéÉöÖßñ -'3\t\n ̃ \x1cxY.,"))
+# Letters with and without accents, decomposed marks, digits, punctuation, padding and
+# control characters.
+ALPHABET = st.sampled_from(list("aAbBzZçÇãÃéÉöÖßñ -'3\t\n ̃ \x1cxY.,\x01"))
 
 
 def _apply(spark, fn, values):
