@@ -76,20 +76,24 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, with exact rows.
-
-    Each table is unpivoted to (column, value as text) rows inside its scan tasks and
-    aggregated per column: the sketches combine map-side, so only one bounded sketch
-    per column and task crosses the shuffle, however many distinct values exist.
-    Values are compared as their exact text (doubles by their shortest exact form).
+def approx_distinct_profile(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per column, with exact rows.
+
+    Each non-null value is first reduced to its 64-bit xxhash (text hashed exactly, so
+    values differing in case or padding stay apart); the table is then unpivoted to
+    (column, hash) rows inside its scan tasks and aggregated per column into a
+    DataSketches HLL sketch with 2**lg_k buckets (relative standard error about
+    1.04 / 2**(lg_k/2), 0.8% for the default; exact while a column has few values).
+    Sketches combine map-side, so one compact sketch per column and task crosses the
+    shuffle, however many distinct values exist.
     """
     frames = []
     for name, df in tables.items():
-        as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-        long = as_text.unpivot([], list(df.columns), "column_name", "_v")
+        hashed = df.select(*[F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias(c)
+                             for c in df.columns])
+        long = hashed.unpivot([], list(df.columns), "column_name", "_h")
         frames.append(long.groupBy("column_name").agg(
-            F.approx_count_distinct("_v", rsd).cast("double").alias("distinct_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("_h", lg_k)).cast("double").alias("distinct_estimate"),
             F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "column_name", "distinct_estimate", "rows"))
     return _union(frames)
