@@ -281,7 +281,10 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
         lines = (lines.withColumn("id_cliente", null_id).withColumn("_cz", null_id)
                  .withColumn("id_ubicacion", null_id))
     if "product" in lookups:
-        lines = lines.join(dim("dim_producto").select("product_id", "id_producto"), "product_id", "left")
+        # dim_producto has one row per products row with id = file position, so the
+        # lookup reads the products table itself and skips the category and weight work.
+        products = raw["products"].select(F.col(POSITION).alias("id_producto"), "product_id")
+        lines = lines.join(products, "product_id", "left")
     else:
         lines = lines.withColumn("id_producto", null_id)
     if "time" in lookups:
