@@ -132,3 +132,12 @@ def test_file_warehouse_refresh_is_repeatable(spark, data_root, odd_star, tmp_pa
     assert first == second and tables1 == tables2
     published = publish_star(odd_star)
     assert all(tables1[n] == _rows(published[n]) for n in STAR_TABLES)
+
+
+def test_materialized_star_equals_lazy_build(spark, data_root, odd_star):
+    from starforge.plans.star import star_from_folder
+
+    lazy = publish_star(star_from_folder(spark, f"{data_root}/odd"))
+    written = publish_star(odd_star)
+    for name in STAR_TABLES:
+        assert _rows(written[name]) == _rows(lazy[name]), name
