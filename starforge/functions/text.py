@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, plus the information separators U+001C..U+001F,
-# which Python's str.strip also removes. (?U) makes \s follow the Unicode White_Space set.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Unicode white space: the White_Space characters plus the information separators
+# U+001C..U+001F, the set Python's str.isspace accepts.
+WHITE_SPACE = (r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# Leading or trailing white space.
+EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 
 # Any character that is not a Unicode letter.
 NON_LETTER = r"(\P{L})"
