@@ -153,8 +153,27 @@ def approx_distinct_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_profile(read_raw_tables(spark, folder))
 
 
-def preview_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return preview_rows(read_table(spark, folder, "shop_orders", position=True))
+def leading_files(spark: SparkSession, df: DataFrame, rows: int) -> list[str]:
+    """The fewest leading files (in path order) that hold at least ``rows`` rows.
+
+    Parquet row counts come from file footers, so this reads no column data.
+    """
+    chosen, have = [], 0
+    for path in sorted(df.inputFiles()):
+        chosen.append(path)
+        have += spark.read.parquet(path).count()
+        if have >= rows:
+            break
+    return chosen
+
+
+def preview_rows_job(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The first ``n`` orders rows, reading only the leading files that hold them."""
+    from starforge.sources.raw import with_position
+
+    orders = read_table(spark, folder, "shop_orders")
+    head = spark.read.parquet(*leading_files(spark, orders, n))
+    return preview_rows(with_position(head), n)
 
 
 def key_skew_profile_job(spark: SparkSession, folder: str) -> DataFrame:

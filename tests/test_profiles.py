@@ -141,3 +141,34 @@ def test_price_quantiles_rank_bounds(spark, data_root, scale):
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             ranks = [i for i, v in enumerate(prices, start=1) if v == got[cat][col]]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_preview_reads_only_leading_files(spark, tmp_path, data_root):
+    src = spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet")
+    folder = tmp_path / "shop_orders.parquet"
+    rows = src.collect()
+    for k in range(3):
+        part = spark.createDataFrame(rows[k * 2:(k + 1) * 2] if k < 2 else rows[4:], src.schema)
+        part.coalesce(1).write.parquet(str(folder / f"chunk={k}"))
+    got = profiling.preview_rows_job(spark, str(tmp_path)).orderBy("position").collect()
+    assert [r["order_id"] for r in got] == [r["order_id"] for r in rows[:3]]
+    assert [r["position"] for r in got] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_raw_exploration_report(spark, data_root, scale):
+    from starforge.plans import checks
+
+    folder = f"{data_root}/{scale}"
+    report = {(r["section"], r["subject"], r["measure"]): r["value"]
+              for r in profiling.raw_exploration_job(spark, folder).collect()}
+    for r in profiling.table_profile_job(spark, folder).collect():
+        for m in ("row_count", "column_count", "null_columns", "duplicate_rows"):
+            assert report[("profile", r["table_name"], m)] == r[m]
+    for r in checks.orphan_audit_job(spark, folder).collect():
+        assert report[("orphans", r["check"], "missing_keys")] == r["missing_keys"]
+    nulls = {k: v for k, v in report.items() if k[0] == "nulls"}
+    for (section, subject, measure), value in nulls.items():
+        table, column = subject.split(".", 1)
+        df = _pd(folder, table)
+        assert value == int(df[column].isna().sum()) > 0
