@@ -240,9 +240,8 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
     can multiply rows and are needed whenever rows are counted or summed.
 
     Plan: the order-item join and the payment lookup share the order_id partitioning.
-    Both customer lookups (id and zip) are one join with the customers table joined to
-    itself and to the small location dimension first, so the large side is shuffled by
-    customer_id once. Skewed keys (a busy product or zip) are left to adaptive
+    The two customer lookups (id, and zip joined to the small location dimension
+    first) both join on customer_id, so the large side is shuffled by customer_id once. Skewed keys (a busy product or zip) are left to adaptive
     skew-join splitting; small sides are broadcast by adaptive execution when their
     measured size allows.
     """
@@ -276,7 +275,11 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
             by_zip = by_zip.join(location, "_zip", "left")
         else:
             by_zip = by_zip.withColumn("id_ubicacion", null_id)
-        lines = lines.join(by_id.join(by_zip.drop("_zip"), "customer_id"), "customer_id", "left")
+        # Two joins on the same key: the fact side stays partitioned by customer_id, and
+        # a repeated customer id multiplies fact rows without pairing customers rows
+        # with each other on their own.
+        lines = (lines.join(by_id, "customer_id", "left")
+                 .join(by_zip.drop("_zip"), "customer_id", "left"))
     else:
         lines = (lines.withColumn("id_cliente", null_id).withColumn("_cz", null_id)
                  .withColumn("id_ubicacion", null_id))
