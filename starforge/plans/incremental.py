@@ -104,12 +104,16 @@ def append_fact(existing_fact: DataFrame, raw: dict[str, DataFrame], dims: dict[
     the same lookups as the full build against the given dimensions, and ids that
     continue after the largest existing ``id_venta`` in the full build's row order.
     """
-    lines = sales_lines(raw, dims)
-    fresh_o = new_orders.select(F.col(POSITION).alias("_o")).withColumn("_new_o", F.lit(True))
-    fresh_i = new_items.select(F.col(POSITION).alias("_i")).withColumn("_new_i", F.lit(True))
-    new_lines = (lines.join(fresh_o, "_o", "left").join(fresh_i, "_i", "left")
-                 .where(F.col("_new_o").isNotNull() | F.col("_new_i").isNotNull())
-                 .drop("_new_o", "_new_i"))
+    fresh_o = new_orders.select(POSITION)
+    fresh_i = new_items.select(POSITION)
+    orders, items = raw["shop_orders"], raw["order_items"]
+    # Only pairs with a new side are joined: new orders with every item, and earlier
+    # orders with new items. The two sets are disjoint, and the work grows with the
+    # increment, not with the whole history.
+    with_new_orders = sales_lines(dict(raw, shop_orders=orders.join(fresh_o, POSITION, "left_semi")), dims)
+    with_new_items = sales_lines(dict(raw, shop_orders=orders.join(fresh_o, POSITION, "left_anti"),
+                                      order_items=items.join(fresh_i, POSITION, "left_semi")), dims)
+    new_lines = with_new_orders.unionByName(with_new_items)
     start = existing_fact.select(F.coalesce(F.max("id_venta"), F.lit(0))).scalar()
     numbered = number_rows(new_lines, list(FACT_ORDER), "_n")
     return numbered.withColumn("id_venta", F.col("_n") + start).drop("_n", "_o", "_i", "_cz")
