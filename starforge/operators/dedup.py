@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One copy of each exact row (nulls equal nulls), as a partial aggregation."""
-    return df.distinct()
-
-
 def count_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame:
     """One row per distinct row with how many stored rows equal it.
 
