@@ -18,7 +18,7 @@ from starforge.functions.text import clean_state
 from starforge.functions.timestamps import parse_time
 from starforge.operators.topk import top_k_per_group
 from starforge.plans import duckdb_sql as _q
-from starforge.plans.star import build_dimension, read_star_inputs, sales_lines, translate_categories
+from starforge.plans.star import read_star_inputs, report_lookups, sales_lines, translate_categories
 from starforge.sources.raw import read_raw_tables
 
 SUM_TYPE = "decimal(20,2)"
@@ -37,40 +37,41 @@ def _exact_sum_cents(c: Column) -> Column:
 
 # ---------------------------------------------------------------- star reports
 
-def _star_lines(raw, lookups):
-    return sales_lines(raw, lookups=lookups)
+def _star_lines(raw, lookups, keep=()):
+    """Unnumbered fact rows carrying the lookup attributes a report groups by."""
+    return sales_lines(raw, report_lookups(raw), lookups=lookups, keep=keep)
+
+
+_COUNTED = ("customer", "product", "payment")
 
 
 def sales_by_state(raw: dict[str, DataFrame]) -> DataFrame:
-    lines = _star_lines(raw, ("customer", "product", "payment"))
-    states = build_dimension(raw, "dim_cliente").select("id_cliente", "estado")
-    return (lines.join(states, "id_cliente", "left").groupBy("estado")
+    lines = _star_lines(raw, _COUNTED, ("cliente_estado",))
+    return (lines.groupBy(F.col("cliente_estado").alias("estado"))
             .agg(_money_sum("total_venta").alias("total_sales"),
                  F.count(F.lit(1)).alias("sale_rows")))
 
 
 def sales_by_category(raw: dict[str, DataFrame]) -> DataFrame:
-    lines = _star_lines(raw, ("customer", "product", "payment"))
-    cats = build_dimension(raw, "dim_producto").select("id_producto", "categoria")
-    return (lines.join(cats, "id_producto", "left").groupBy("categoria")
+    lines = _star_lines(raw, _COUNTED, ("categoria",))
+    return (lines.groupBy("categoria")
             .agg(_money_sum("total_venta").alias("total_sales"),
                  _money_sum("costo_envio").alias("total_freight"),
                  F.count(F.lit(1)).alias("sale_rows")))
 
 
 def sales_by_payment_type(raw: dict[str, DataFrame]) -> DataFrame:
-    lines = _star_lines(raw, ("customer", "product", "payment"))
-    pay = build_dimension(raw, "dim_pago").select("id_pago", "tipo_pago")
-    return (lines.join(pay, "id_pago", "left").groupBy("tipo_pago")
+    lines = _star_lines(raw, _COUNTED, ("tipo_pago",))
+    return (lines.groupBy("tipo_pago")
             .agg(_money_sum("total_venta").alias("total_sales"),
                  F.count(F.lit(1)).alias("sale_rows")))
 
 
 def installment_profile(raw: dict[str, DataFrame]) -> DataFrame:
-    pay = build_dimension(raw, "dim_pago").select("id_pago", "cuotas")
-    payments = pay.groupBy("cuotas").agg(F.count(F.lit(1)).alias("payments"))
-    lines = _star_lines(raw, ("customer", "product", "payment")).where(F.col("id_pago").isNotNull())
-    sales = (lines.join(pay, "id_pago").groupBy("cuotas")
+    payments = (report_lookups(raw)["dim_pago"].groupBy("cuotas")
+                .agg(F.count(F.lit(1)).alias("payments")))
+    lines = _star_lines(raw, _COUNTED, ("cuotas",)).where(F.col("id_pago").isNotNull())
+    sales = (lines.groupBy("cuotas")
              .agg(F.count(F.lit(1)).alias("sale_rows"), _money_sum("total_venta").alias("total_sales")))
     joined = payments.join(sales, payments["cuotas"].eqNullSafe(sales["cuotas"]), "left")
     return joined.select(payments["cuotas"], "payments",
@@ -78,10 +79,8 @@ def installment_profile(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def top_categories(raw: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    lines = _star_lines(raw, ("customer", "product", "payment")).where(F.col("id_producto").isNotNull())
-    cats = build_dimension(raw, "dim_producto").select("id_producto", "categoria")
-    totals = (lines.join(cats, "id_producto").groupBy("categoria")
-              .agg(_money_sum("total_venta").alias("total_sales")))
+    lines = _star_lines(raw, _COUNTED, ("categoria",)).where(F.col("id_producto").isNotNull())
+    totals = lines.groupBy("categoria").agg(_money_sum("total_venta").alias("total_sales"))
     ranked = top_k_per_group(totals.withColumn("_all", F.lit(0)), ["_all"],
                              [F.desc_nulls_last("total_sales"), F.asc_nulls_last("categoria")], k,
                              tiebreak=["categoria"])
@@ -89,11 +88,10 @@ def top_categories(raw: dict[str, DataFrame], k: int = 10) -> DataFrame:
 
 
 def top_cities(raw: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    lines = (_star_lines(raw, ("customer", "product", "location", "payment"))
-             .where(F.col("id_ubicacion").isNotNull()))
-    places = build_dimension(raw, "dim_ubicacion").select("id_ubicacion", "ciudad", "estado")
-    totals = (lines.join(places, "id_ubicacion").where(F.col("ciudad").isNotNull())
-              .groupBy("ciudad", "estado").agg(_money_sum("total_venta").alias("total_sales")))
+    lines = (_star_lines(raw, _COUNTED + ("location",), ("ubicacion_ciudad", "ubicacion_estado"))
+             .where(F.col("id_ubicacion").isNotNull() & F.col("ubicacion_ciudad").isNotNull()))
+    totals = (lines.groupBy(F.col("ubicacion_ciudad").alias("ciudad"), F.col("ubicacion_estado").alias("estado"))
+              .agg(_money_sum("total_venta").alias("total_sales")))
     ranked = top_k_per_group(totals.withColumn("_all", F.lit(0)), ["_all"],
                              [F.desc_nulls_last("total_sales"), F.asc_nulls_last("estado"),
                               F.asc_nulls_last("ciudad")], k, tiebreak=["ciudad", "estado"])
@@ -101,10 +99,9 @@ def top_cities(raw: dict[str, DataFrame], k: int = 10) -> DataFrame:
 
 
 def freight_share_by_state(raw: dict[str, DataFrame]) -> DataFrame:
-    lines = _star_lines(raw, ("customer", "product", "payment"))
-    states = build_dimension(raw, "dim_cliente").select("id_cliente", "estado")
+    lines = _star_lines(raw, _COUNTED, ("cliente_estado",))
     both = F.col("total_venta").isNotNull() & F.col("costo_envio").isNotNull()
-    sums = (lines.join(states, "id_cliente", "left").groupBy("estado")
+    sums = (lines.groupBy(F.col("cliente_estado").alias("estado"))
             .agg(_money_sum(F.when(both, F.col("total_venta"))).alias("total_sales"),
                  _money_sum(F.when(both, F.col("costo_envio"))).alias("total_freight")))
     share = F.when(F.col("total_sales") != 0,

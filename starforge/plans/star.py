@@ -226,8 +226,38 @@ def dim_time(orders: DataFrame) -> DataFrame:
 ALL_LOOKUPS = ("customer", "product", "time", "location", "payment")
 
 
+# Lookup attributes a report can carry on the fact rows, by the lookup that supplies them.
+LINE_ATTRIBUTES = {
+    "cliente_estado": "customer",
+    "ubicacion_ciudad": "location",
+    "ubicacion_estado": "location",
+    "categoria": "product",
+    "tipo_pago": "payment",
+    "cuotas": "payment",
+    "año": "time",
+    "trimestre": "time",
+}
+
+
+def report_lookups(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Unnumbered lookups for reports: each row keyed by its file position or zip.
+
+    Reports need the attributes of the matched rows and whether a row matched, not the
+    gap-free ids, so these skip every numbering pass.
+    """
+    payments = raw["order_payments"].where(F.col("payment_sequential") == 1).select(
+        "order_id", F.col(POSITION).alias("id_pago"),
+        F.col("payment_type").alias("tipo_pago"), F.col("payment_installments").alias("cuotas"))
+    zips = zip_summary(raw["geolocation"]).select(
+        "geolocation_zip_code_prefix",
+        F.col("geolocation_zip_code_prefix").cast("long").alias("id_ubicacion"),
+        clean_city("first_city").alias("ubicacion_ciudad"),
+        clean_state("first_state").alias("ubicacion_estado"))
+    return {"dim_pago": payments, "dim_ubicacion": zips}
+
+
 def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = None,
-                lookups: tuple[str, ...] = ALL_LOOKUPS) -> DataFrame:
+                lookups: tuple[str, ...] = ALL_LOOKUPS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows before numbering, with the ordering columns that fix ``id_venta``.
 
     Rows: every (order row, item row) pair with equal order_id, multiplied by every
@@ -237,7 +267,9 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
     ``lookups`` may leave out lookups a report does not need. The time and location
     lookups match at most one row (one dimension row per parsed time and per zip), so
     leaving them out never changes the rows; the customer, product and payment lookups
-    can multiply rows and are needed whenever rows are counted or summed.
+    can multiply rows and are needed whenever rows are counted or summed. ``keep``
+    names attributes of the matched lookup rows to carry along (see
+    :data:`LINE_ATTRIBUTES`); with :func:`report_lookups` as ``dims`` no numbering runs.
 
     Plan: the order-item join and the payment lookup share the order_id partitioning.
     The two customer lookups (id, and zip joined to the small location dimension
@@ -260,18 +292,25 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
     lines = orders.join(items, "order_id")
     null_id = F.lit(None).cast("long")
 
+    def carried(df: DataFrame) -> list[str]:
+        return [c for c in keep if c in df.columns]
+
     if "payment" in lookups:
-        lines = lines.join(dim("dim_pago").select("order_id", "id_pago"), "order_id", "left")
+        pay = dim("dim_pago")
+        lines = lines.join(pay.select("order_id", "id_pago", *carried(pay)), "order_id", "left")
     else:
         lines = lines.withColumn("id_pago", null_id)
     if "customer" in lookups or "location" in lookups:
         customers = raw["customers"]
-        by_id = customers.select(F.col(POSITION).alias("id_cliente"), "customer_id")
+        by_id = customers.select(F.col(POSITION).alias("id_cliente"), "customer_id",
+                                 *([clean_state("customer_state").alias("cliente_estado")]
+                                   if "cliente_estado" in keep else []))
         by_zip = customers.select(F.col(POSITION).alias("_cz"), "customer_id",
                                   F.col("customer_zip_code_prefix").alias("_zip"))
         if "location" in lookups:
-            location = dim("dim_ubicacion").select(
-                F.col("geolocation_zip_code_prefix").alias("_zip"), "id_ubicacion")
+            loc = dim("dim_ubicacion")
+            location = loc.select(F.col("geolocation_zip_code_prefix").alias("_zip"), "id_ubicacion",
+                                  *carried(loc))
             by_zip = by_zip.join(location, "_zip", "left")
         else:
             by_zip = by_zip.withColumn("id_ubicacion", null_id)
@@ -286,8 +325,13 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
     if "product" in lookups:
         # dim_producto has one row per products row with id = file position, so the
         # lookup reads the products table itself and skips the category and weight work.
-        products = raw["products"].select(F.col(POSITION).alias("id_producto"), "product_id")
-        lines = lines.join(products, "product_id", "left")
+        products = raw["products"].select(F.col(POSITION).alias("id_producto"), "product_id",
+                                          "product_category_name")
+        if "categoria" in keep:
+            products = (translate_categories(products, raw["product_category_name_translation"])
+                        .withColumnRenamed("category_english", "categoria"))
+        lines = lines.join(products.select("id_producto", "product_id", *carried(products)),
+                           "product_id", "left")
     else:
         lines = lines.withColumn("id_producto", null_id)
     if "time" in lookups:
@@ -297,6 +341,11 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
         lines = lines.join(time, lines["_purchase"].eqNullSafe(time["_fecha"]), "left")
     else:
         lines = lines.withColumn("id_tiempo", null_id)
+    if "año" in keep or "trimestre" in keep:
+        # The time lookup matches exactly one row, whose calendar parts are those of the
+        # strictly parsed purchase time itself.
+        purchase = parse_time_strict("order_purchase_timestamp", "purchase time")
+        lines = lines.withColumn("año", F.year(purchase)).withColumn("trimestre", F.quarter(purchase))
     return lines.select(
         "_o", "_i", "_cz", "order_id",
         (F.col("price") + F.col("freight_value")).alias("total_venta"),
@@ -304,6 +353,7 @@ def sales_lines(raw: dict[str, DataFrame], dims: dict[str, DataFrame] | None = N
         F.col("freight_value").alias("costo_envio"),
         parse_time("order_delivered_customer_date").alias("tiempo_entrega"),
         "id_cliente", "id_producto", "id_tiempo", "id_ubicacion", "id_pago",
+        *[c for c in keep if c in lines.columns],
     )
 
 
@@ -399,13 +449,13 @@ def fact_sales_job(spark, folder: str) -> DataFrame:
 def sales_by_quarter(raw: dict[str, DataFrame]) -> DataFrame:
     """Total sales and sale rows per purchase year and quarter over the star.
 
-    The time lookup matches at most one row, so the report joins the unnumbered fact
-    rows to the time dimension and never numbers the fact.
+    The time lookup matches exactly one row, so the calendar parts come from the
+    purchase time on the fact rows themselves; neither the fact nor the time dimension
+    is numbered.
     """
-    lines = sales_lines(raw, lookups=("customer", "product", "time", "payment"))
-    times = build_dimension(raw, "dim_tiempo").select("id_tiempo", "año", "trimestre")
-    return (lines.join(times, "id_tiempo", "left")
-            .groupBy(F.col("año").alias("year"), F.col("trimestre").alias("quarter"))
+    lines = sales_lines(raw, report_lookups(raw), lookups=("customer", "product", "payment"),
+                        keep=("año", "trimestre"))
+    return (lines.groupBy(F.col("año").alias("year"), F.col("trimestre").alias("quarter"))
             .agg(F.sum(money("total_venta")).cast("decimal(20,2)").alias("total_sales"),
                  F.count(F.lit(1)).alias("sale_rows")))
 
