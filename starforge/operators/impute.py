@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Accuracy of the approximate quantiles that bracket an exact median: the bracket holds
-# about 4/accuracy of the rows, however many rows the column has.
-BRACKET_ACCURACY = 1_000_000
+# Accuracy of the approximate quantiles that bracket an exact median. The quantile
+# sketch grows with the accuracy (a few MB per task at this setting) and the bracket
+# holds about 4/accuracy of the rows: 400,000 values for ten billion rows.
+BRACKET_ACCURACY = 100_000
 
 
 def without_nan(c: str | Column) -> Column:
