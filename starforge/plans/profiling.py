@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.topk import top_k_per_group
-from starforge.sources.raw import POSITION, RAW_TABLES, read_raw_tables, read_table
+from starforge.sources.raw import POSITION, RAW_SCHEMAS, RAW_TABLES, read_raw_tables, read_table
 
 TOTAL_ROW = "*total*"
 
@@ -224,3 +224,22 @@ def raw_exploration(tables: dict[str, DataFrame]) -> DataFrame:
 
 def raw_exploration_job(spark: SparkSession, folder: str) -> DataFrame:
     return raw_exploration(read_raw_tables(spark, folder))
+
+
+def _null_count_sql(column: str) -> str:
+    return f'(count(*) - count("{column}"))'
+
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({len(cols)} AS INTEGER) AS column_count, "
+    f"CAST({' + '.join(f'CAST({_null_count_sql(c)} > 0 AS INTEGER)' for c in cols)} AS INTEGER) AS null_columns, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows FROM {t}"
+    for t, cols in RAW_SCHEMAS.items())
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    " UNION ALL ".join(
+        [f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_null_count_sql(c)} AS null_count FROM {t}"
+         for c in cols]
+        + [f"SELECT '{t}' AS table_name, '{TOTAL_ROW}' AS column_name, "
+           f"CAST({' + '.join(_null_count_sql(c) for c in cols)} AS BIGINT) AS null_count FROM {t}"])
+    for t, cols in RAW_SCHEMAS.items())
