@@ -9,7 +9,8 @@ is dropped as late, so a late repeat still counts once and state stays bounded.
 
 Per micro-batch the full (small: one row per day) result is written as a new version
 folder named by the batch id; a replayed batch rewrites the same version, so the
-newest version is always the exact running result.
+newest version is always the exact running result. Versions written earlier in the
+same run are removed once a newer one is complete.
 """
 
 from __future__ import annotations
@@ -46,8 +47,18 @@ def run_daily_revenue(spark: SparkSession, landing: str, item_schema: StructType
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     result = daily_revenue_stream(reader.parquet(landing), orders)
 
+    from starforge.session import remove_own_folder
+
+    written: list[str] = []
+
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/v={batch_id:012d}")
+        path = f"{target}/v={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        # Once the new version is complete, drop the versions this run wrote before it.
+        for old in written:
+            if old != path:
+                remove_own_folder(spark, old)
+        written[:] = [path]
 
     query = (result.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
