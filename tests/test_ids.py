@@ -51,3 +51,17 @@ def test_positions_span_several_files(spark, tmp_path):
         expected += pq.read_table(f.replace("file:", "")).column("id").to_pylist()
     got = [r["id"] for r in sorted(pos, key=lambda r: r["_pos"])]
     assert got == expected
+
+
+def test_fact_ids_ignore_the_shuffle_partition_count(spark, data_root):
+    from starforge.plans.star import fact_sales_job
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in fact_sales_job(spark, f"{data_root}/odd").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
