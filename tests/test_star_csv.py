@@ -87,3 +87,26 @@ def test_csv_positions_follow_file_order_across_files(spark, tmp_path):
     got = [r["order_id"] for r in df.orderBy("_pos").collect()]
     assert got == expected
     assert [r["_pos"] for r in df.orderBy("_pos").collect()] == list(range(1, len(expected) + 1))
+
+
+def test_csv_positions_when_files_split_into_blocks(spark, tmp_path):
+    from starforge.sources.csv import read_csv_text, with_csv_position
+
+    folder = tmp_path / "items.csv"
+    folder.mkdir()
+    expected = []
+    for k in range(2):
+        lines = ["order_id,price"] + [f"o{k}_{i:05d},{i}.50" for i in range(3000)]
+        (folder / f"part-{k}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+        expected += [f"o{k}_{i:05d}" for i in range(3000)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        text = read_csv_text(spark, str(folder), multiline=False)
+        assert text.rdd.getNumPartitions() > 4
+        rows = with_csv_position(text).select("_pos", "order_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = [r["order_id"] for r in sorted(rows, key=lambda r: r["_pos"])]
+    assert got == expected
+    assert sorted(r["_pos"] for r in rows) == list(range(1, len(expected) + 1))
