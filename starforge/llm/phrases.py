@@ -75,11 +75,13 @@ def locate(stretches: list[Stretch]) -> Iterator[tuple[int, int, int, int]]:
             yield id_, key, *run
 
 
-def _finish(text: bytes, ranges: np.ndarray) -> tuple[int, int, str]:
+def _finish(text: bytes, ranges: list[tuple[int, int | None]]) -> tuple[int, int, str]:
     words = text.split()
-    for start, end in ranges:
-        words[start:end] = [None] * (end - start)
-    kept = [word for word in words if word is not None]
+    gone = bytearray(len(words))
+    for start, end in ranges if len(words) >= WINDOW else ():
+        end = len(words) if end is None else end
+        gone[start:end] = b"\1" * (end - start)
+    kept = [word for word, out in zip(words, gone) if not out] if any(gone) else words
     return len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()
 
 

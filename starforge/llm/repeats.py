@@ -6,7 +6,7 @@ pick equal anchors, and neighbouring windows mostly share one, so anchors are fe
 that occur more than once can lead to a repeat. The stretches of text around those, and nothing
 else, are shuffled to shards by anchor; a shard then holds every copy of each of its windows.
 
-Texts travel compressed. Of equal stretches in one batch only the first goes to the shard; the
+Copies of whole texts are settled by their hash. Other texts travel compressed. Of equal stretches in one batch only the first goes to the shard; the
 others are settled at once, so a passage that very many documents share does not pile up there.
 """
 
@@ -25,6 +25,7 @@ from starforge.llm.corpus import text_or_empty
 from starforge.llm.hashing import U64
 
 SHARD_BYTES = 4 << 20  # bytes of all texts for which there is one shard
+RUN_BITS = 8  # for the number of windows in a run less one; above them stands the run's first window
 NO_ID = -(1 << 63)  # stands for a null doc_id
 RANGE = "id long, text_key long, start int, end int"
 RANGE_TYPES = {"id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()}
@@ -73,24 +74,28 @@ def _batch(columns: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch
 def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], Iterator[Anchors]],
                    cut: Callable[[bytes], Callable[[int, int], bytes]],
                    compare: Callable[[list[Stretch]], Iterator[tuple[int, int, int, int]]], within_text: bool,
-                   finish: Callable[[bytes, np.ndarray], tuple], columns: dict[str, pa.DataType], schema: str) -> DataFrame:
+                   finish: Callable[[bytes, list[tuple[int, int | None]]], tuple], columns: dict[str, pa.DataType], schema: str) -> DataFrame:
     """Find the repeated ranges of each text and pass them to ``finish``, which makes the result.
 
     ``cut(text)(start, end)`` gives the content of a stretch. ``compare`` gets a shard's
     stretches and yields the ranges (id, text_key, start, end) that repeat an earlier document's,
-    or with ``within_text`` also an earlier place's, content. ``finish`` gets a text and its ranges.
+    or with ``within_text`` also an earlier place's, content. ``finish`` gets a text and its ranges;
+    one without an end covers the text, if it has a window at all.
+
+    Of documents with the same text, which a 64-bit hash tells, only the first is looked into: all
+    windows of the others start there.
     """
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), text_or_empty().alias("text")) \
-                .withColumn("text_key", F.xxhash64("text"))
+                .select("id", F.xxhash64("text").alias("text_key"), "text")
     shards = 1 + (keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
     def anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch["id"].to_numpy(), batch["text_key"].to_numpy()
+            keys = batch["text_key"].to_numpy()
             for found in anchors(batch["text"]):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[found.text]), pa.array(keys[found.text]), pa.array(found.first.astype(np.int32)),
-                     pa.array(found.last.astype(np.int32)), pa.array(found.anchor.view(np.int64))], ["id", "text_key", "first", "last", "anchor"])
+                runs = found.first << RUN_BITS | found.last - found.first
+                yield pa.RecordBatch.from_arrays([pa.array(keys[found.text]), pa.array(runs), pa.array(found.anchor.view(np.int64))],
+                                                 ["text_key", "run", "anchor"])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
@@ -105,17 +110,20 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_content: dict[bytes, list[tuple]] = {}
-            for id_, key, packed, runs in zip(*(batch[c].to_pylist() for c in ("id", "text_key", "packed", "runs"))):
+            for id_, first_id, key, packed, runs in zip(*(batch[c].to_pylist() for c in ("id", "first_id", "text_key", "packed", "runs"))):
+                if not runs or id_ != first_id:  # filtering before would change the join and with it the shuffle
+                    continue
                 content_of = cut(unpack(packed))
                 for run in runs:
-                    start, end = run["first"], run["last"] + window
+                    start = run["run"] >> RUN_BITS
+                    end = start + (run["run"] & (1 << RUN_BITS) - 1) + window
                     by_content.setdefault(content_of(start, end), []).append((id_, key, start, end, run["anchor"]))
             rows = []
             for content, places in by_content.items():
                 first = min(places)[:3]
                 for id_, key, start, end, hashed in places:
                     settled = later((id_, key, start), first)
-                    rows.append((id_ % shards if settled else hashed % shards, id_, key, start, end, None if settled else content))
+                    rows.append(((key if settled else hashed) % shards, id_, key, start, end, None if settled else content))
             yield _batch(piece_types, rows)
 
     def compare_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,16 +137,22 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
 
     def conclude(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(None if id_ == NO_ID else id_, *finish(unpack(packed), np.array([(r["start"], r["end"]) for r in ranges or ()], np.int64).reshape(-1, 2)))
-                    for id_, packed, ranges in zip(*(batch[c].to_pylist() for c in ("id", "packed", "ranges")))]
+            rows = []
+            for id_, first_id, packed, ranges in zip(*(batch[c].to_pylist() for c in ("id", "first_id", "packed", "ranges"))):
+                found = [(0, None)] if id_ > first_id else [(r["start"], r["end"]) for r in ranges or ()]
+                rows.append((None if id_ == NO_ID else id_, *finish(unpack(packed), found)))
             yield _batch({"doc_id": pa.int64(), **columns}, rows)
 
-    key = ["id", "text_key"]
-    recurring = (keyed.mapInArrow(anchor, "id long, text_key long, first int, last int, anchor long")
-                 .withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-                 .groupBy(key).agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs")))
+    # Both joins take the packed texts by text_key and keep all of them, so that Spark shuffles the texts once.
     packed = keyed.mapInArrow(pack, "id long, text_key long, packed binary")
-    ranges = (packed.join(recurring, key).mapInArrow(pieces, f"shard long, {RANGE}, content binary")
+    first_ids = keyed.groupBy("text_key").agg(F.min("id").alias("first_id"))
+    place = F.struct("text_key", "run") if within_text else F.col("text_key")
+    of_anchor = Window.partitionBy("anchor")
+    recurring = (keyed.mapInArrow(anchor, "text_key long, run long, anchor long")
+                 .withColumn("recurs", F.min(place).over(of_anchor) != F.max(place).over(of_anchor)).where("recurs")
+                 .groupBy("text_key").agg(F.collect_set(F.struct("run", "anchor")).alias("runs")))
+    ranges = (packed.join(first_ids.join(recurring, "text_key"), "text_key", "left").mapInArrow(pieces, f"shard long, {RANGE}, content binary")
               .groupBy("shard").applyInArrow(compare_shard, RANGE)
-              .groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    return packed.join(ranges, key, "left").mapInArrow(conclude, f"doc_id long, {schema}")
+              .groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    return (packed.join(first_ids.join(ranges, "text_key", "left"), "text_key", "left")
+            .mapInArrow(conclude, f"doc_id long, {schema}"))

@@ -124,14 +124,15 @@ def _cut(text: bytes):
     return lambda start, end: text[start:end]
 
 
-def _finish(text: bytes, ranges: np.ndarray) -> tuple[int, int, int, str]:
-    edges = np.zeros(len(text) + 1, np.int64)
-    np.add.at(edges, ranges[:, 0], 1)
-    np.add.at(edges, ranges[:, 1], -1)
-    removed = np.cumsum(edges)[:-1] > 0
-    kept = np.frombuffer(text, np.uint8)[~removed]
-    spans = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
-    return len(text), len(text) - len(kept), spans, hashlib.sha256(kept.tobytes()).hexdigest()
+def _finish(text: bytes, ranges: list[tuple[int, int | None]]) -> tuple[int, int, int, str]:
+    kept, spans, at = [], 0, 0
+    for start, end in sorted((s, e or len(text)) for s, e in ranges) if len(text) >= WINDOW else ():
+        if start > at or not spans:
+            kept.append(text[at:start])
+            spans += 1
+        at = max(at, end)
+    rest = b"".join(kept) + text[at:]
+    return len(text), len(text) - len(rest), spans, hashlib.sha256(rest).hexdigest()
 
 
 def remove_substrings(docs: DataFrame) -> DataFrame:
