@@ -2,8 +2,10 @@
 
 Commands:
   refresh   build, validate and load the sales star into a JDBC or Parquet warehouse
-  explore   print the exploration report of the raw tables
-  check     print orphan keys, lookup-key repeats and star key/type violations
+  explore   write the exploration report of the raw tables
+  check     write orphan keys, lookup-key repeats and star key/type violations
+
+Reports are written whole, one Parquet folder each; their row counts are printed.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--raw", required=True, help="folder holding the raw tables")
         cmd.add_argument("--format", default="parquet", choices=["parquet", "csv"])
         cmd.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+        cmd.add_argument("--table-file", action="append", default=[], metavar="TABLE=FILE",
+                         help="file name of a raw table, repeatable")
+        if name != "refresh":
+            cmd.add_argument("--output", required=True, help="new folder for the reports")
     refresh = sub.choices["refresh"]
     target = refresh.add_mutually_exclusive_group(required=True)
     target.add_argument("--jdbc-url", help="JDBC URL of the warehouse database")
@@ -35,45 +41,47 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"starforge-{args.command}", master=args.master)
+    files = dict(kv.split("=", 1) for kv in args.table_file)
+
+    def report(name, rows):
+        rows.write.parquet(f"{args.output}/{name}")
+        print(f"{name}: {spark.read.parquet(f'{args.output}/{name}').count()} rows")
+
     if args.command == "refresh":
         from starforge.plans import warehouse
 
         if args.jdbc_url:
             props = dict(kv.split("=", 1) for kv in args.jdbc_property)
             target = warehouse.JdbcWarehouse(spark, args.jdbc_url, props)
-            counts = warehouse.refresh_star(spark, args.raw, target, fmt=args.format)
+            counts = warehouse.refresh_star(spark, args.raw, target, fmt=args.format, files=files)
         else:
-            counts = warehouse.refresh_star_files(spark, args.raw, args.warehouse_folder, fmt=args.format)
+            counts = warehouse.refresh_star_files(spark, args.raw, args.warehouse_folder, fmt=args.format,
+                                                  files=files)
         counts.show(truncate=False)
     elif args.command == "explore":
         from starforge.plans.profiling import raw_exploration
-        from starforge.sources.raw import RAW_TABLES, read_raw_tables
 
-        tables = _raw_tables(spark, args, RAW_TABLES) if args.format == "csv" else read_raw_tables(spark, args.raw)
-        raw_exploration(tables).show(1000, truncate=False)
+        report("exploration", raw_exploration(_raw_tables(spark, args, files)))
     elif args.command == "check":
         from starforge.plans import checks
         from starforge.plans.star import build_star, read_star_inputs
-        from starforge.sources.raw import RAW_TABLES
-
-        tables = _raw_tables(spark, args, RAW_TABLES)
-        checks.orphan_audit(tables).show(truncate=False)
-        checks.lookup_key_check(tables).show(1000, truncate=False)
-        star = build_star(read_star_inputs(spark, args.raw, fmt=args.format))
-        checks.primary_key_check(star.tables).show(truncate=False)
-        checks.foreign_key_check(star.tables).show(truncate=False)
-        checks.domain_check(star).show(1000, truncate=False)
-    return 0
 
+        tables = _raw_tables(spark, args, files)
+        report("orphans", checks.orphan_audit(tables))
+        report("lookup_keys", checks.lookup_key_check(tables))
+        star = build_star(read_star_inputs(spark, args.raw, fmt=args.format, files=files))
+        report("primary_keys", checks.primary_key_check(star.tables))
+        report("foreign_keys", checks.foreign_key_check(star.tables))
+        report("domains", checks.domain_check(star))
+    return 0
 
-def _raw_tables(spark, args, names):
-    if args.format == "csv":
-        from starforge.sources.csv import read_raw_csv_table
 
-        return {n: read_raw_csv_table(spark, args.raw, n) for n in names}
-    from starforge.sources.raw import read_raw_tables
+def _raw_tables(spark, args, files):
+    from starforge.sources.csv import read_raw_csv_table
+    from starforge.sources.raw import RAW_TABLES, read_table
 
-    return read_raw_tables(spark, args.raw, names)
+    read = read_raw_csv_table if args.format == "csv" else read_table
+    return {name: read(spark, args.raw, name, files=files) for name in RAW_TABLES}
 
 
 if __name__ == "__main__":

@@ -6,9 +6,9 @@ generation; none is a Python UDF.
 
 from starforge.functions.money import money, money_cents
 from starforge.functions.text import clean_city, clean_state, strip_unicode, title_runs
-from starforge.functions.timestamps import is_valid_time, parse_time, parse_time_strict
+from starforge.functions.timestamps import parse_time, parse_time_strict
 
 __all__ = [
     "clean_city", "clean_state", "strip_unicode", "title_runs",
-    "is_valid_time", "parse_time", "parse_time_strict", "money", "money_cents",
+    "parse_time", "parse_time_strict", "money", "money_cents",
 ]

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The exact export shape of a time text.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# The exact export shape of a time text; unlike $, \z does not allow a line break after it.
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -25,10 +25,6 @@ def parse_time(c: str | Column) -> Column:
     return F.when(c.rlike(TIME_SHAPE), c.try_cast("timestamp_ntz"))
 
 
-def is_valid_time(c: str | Column) -> Column:
-    return parse_time(c).isNotNull()
-
-
 def parse_time_strict(c: str | Column, what: str = "time") -> Column:
     """Strict parse: null stays null, and any other invalid text fails the job."""
     c = _col(c)

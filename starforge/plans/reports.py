@@ -228,8 +228,7 @@ def seller_revenue(raw) -> DataFrame:
 
 
 def seller_to_customer_flows(raw) -> DataFrame:
-    items = raw["order_items"].distinct()
-    item_cols = items.columns
+    items = raw["order_items"].select("order_id", "order_item_id", "seller_id", "price").distinct()
     seller_states = raw["sellers"].select("seller_id", clean_state("seller_state").alias("seller_state")).distinct()
     order_customers = raw["shop_orders"].select("order_id", "customer_id").distinct()
     customer_states = raw["customers"].select(
@@ -237,8 +236,7 @@ def seller_to_customer_flows(raw) -> DataFrame:
     order_states = (order_customers.join(customer_states, "customer_id", "left")
                     .select("order_id", "customer_state").distinct())
     flows = (items.join(seller_states, "seller_id", "left")
-             .join(order_states, "order_id", "left")
-             .select(*item_cols, "seller_state", "customer_state").distinct())
+             .join(order_states, "order_id", "left"))
     return flows.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
 

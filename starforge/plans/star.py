@@ -90,8 +90,8 @@ def read_star_inputs(spark, folder: str, fmt: str = "parquet",
                      files: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """The seven raw tables the star needs, with file positions, pruned to used columns.
 
-    ``fmt`` is 'parquet' (``<table>.parquet``) or 'csv' (``<table>.csv``, or the file
-    names given in ``files``).
+    ``fmt`` is 'parquet' (``<table>.parquet``) or 'csv' (``<table>.csv``); ``files`` gives
+    other file names.
     """
     cols = {
         "customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
@@ -112,7 +112,7 @@ def read_star_inputs(spark, folder: str, fmt: str = "parquet",
 
         return {name: read_raw_csv_table(spark, folder, name, position=True, files=files, columns=c)
                 for name, c in cols.items()}
-    return {name: read_table(spark, folder, name, position=True, columns=c) for name, c in cols.items()}
+    return {name: read_table(spark, folder, name, position=True, columns=c, files=files) for name, c in cols.items()}
 
 
 # ---------------------------------------------------------------- dimensions

@@ -20,6 +20,8 @@ def build_session(app_name: str = "starforge", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Small sides (row counts per file, dimensions) are broadcast by their measured size.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
         # Streaming state (for example every order id seen, for dedup) lives in RocksDB
         # on local disk instead of the executor heap.
         "spark.sql.streaming.stateStore.providerClass":

@@ -39,6 +39,7 @@ _READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "inferSchema": "false",
+    "enforceSchema": "false",  # a file whose header differs from the first one's fails the read
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -59,35 +60,40 @@ def null_tokens_to_null(c: str) -> F.Column:
     return F.when(~col.isin(*NULL_TOKENS), col)
 
 
-def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True, keep_empty: bool = False) -> DataFrame:
     """Read a header CSV folder or file with every column as raw text.
 
     ``multiline`` allows quoted line breaks; such a file is read by one task, so
-    large exports should be split into several files.
+    large exports should be split into several files. ``keep_empty`` keeps a quoted empty
+    text, which otherwise is null like an empty field.
     """
     opts = dict(_READ_OPTIONS, multiLine=str(multiline).lower())
+    if keep_empty:
+        opts["nullValue"] = "\0"  # what an empty field is taken for; no text holds it
     return spark.read.options(**opts).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str], *,
-                   multiline: bool = True, lenient: Mapping[str, str] | None = None) -> DataFrame:
+                   multiline: bool = True, lenient: Mapping[str, str] | None = None,
+                   null_tokens: bool = True) -> DataFrame:
     """Read a header CSV export binding ``columns`` (name -> Spark type) by header name.
 
-    Null tokens become null, then each column is cast; a value that does not cast
+    Null tokens become null, unless ``null_tokens`` is off (a staged table quotes empty
+    text, which tells it from null, and may hold a text such as ``NA``). Then each column is cast; a value that does not cast
     fails the read, except for columns named in ``lenient``, which are converted with
     the given expression builder name ('try' casts, 'time' parses leniently).
     Integers written as decimals (``12.0``) are read through a decimal.
     """
     from starforge.functions.timestamps import parse_time
 
-    raw = read_csv_text(spark, path, multiline=multiline)
+    raw = read_csv_text(spark, path, multiline=multiline, keep_empty=not null_tokens)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV export {path} lacks columns {missing}")
     lenient = dict(lenient or {})
     out = []
     for name, dtype in columns.items():
-        text = null_tokens_to_null(name)
+        text = null_tokens_to_null(name) if null_tokens else F.col(f"`{name}`")
         if lenient.get(name) == "time":
             value = parse_time(text)
         elif dtype in ("int", "bigint", "smallint", "long"):
@@ -119,7 +125,7 @@ def with_csv_position(df: DataFrame) -> DataFrame:
     order, and ``monotonically_increasing_id`` taken at the scan counts them without
     gaps. A row's position is therefore the rows of earlier (file, block) pairs plus
     its distance from the block's first id. Per-block counts form a small table (one
-    row per block) that is broadcast. The ids are taken before any filter, and the
+    row per block). The ids are taken before any filter, and the
     scan's split of files into tasks is fixed by the file listing, so a rerun or a
     recomputed task gives the same positions.
     """
@@ -131,10 +137,8 @@ def with_csv_position(df: DataFrame) -> DataFrame:
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    from starforge.sources.raw import MAX_BROADCAST_FILES, POSITION
+    from starforge.sources.raw import POSITION
 
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return (scanned.join(offsets, ["_file", "_block"])
             .withColumn(POSITION, F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1))
             .drop("_file", "_block", "_mid", "_first", "_offset"))

@@ -9,7 +9,7 @@ holding the row's position across the whole table (file by file, in path order).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,16 +29,6 @@ RAW_TABLES = (
 )
 
 # The seven raw tables the sales star is built from.
-STAR_INPUTS = (
-    "customers",
-    "geolocation",
-    "shop_orders",
-    "order_items",
-    "order_payments",
-    "products",
-    "product_category_name_translation",
-)
-
 # Columns of each raw table as exported, with their types. Times are kept as text.
 RAW_SCHEMAS = {
     "customers": {"customer_id": "string", "customer_unique_id": "string",
@@ -80,9 +70,6 @@ def schema_ddl(name: str) -> str:
 # Column order row position, added on read and dropped before any output.
 POSITION = "_pos"
 
-# A table spread over at most this many files has its per-file row counts broadcast.
-MAX_BROADCAST_FILES = 200_000
-
 
 class MissingTableError(FileNotFoundError):
     """A raw table named in the load is absent from its folder."""
@@ -93,12 +80,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *, position: bool = False,
-               columns: Iterable[str] | None = None) -> DataFrame:
+               columns: Iterable[str] | None = None, files: Mapping[str, str] | None = None) -> DataFrame:
     """Read one raw table, optionally keeping only ``columns`` and adding ``_pos``.
 
+    ``files`` maps a table to its file's name where that is not ``<name>.parquet``.
+
     Fails with :class:`MissingTableError` naming the table when it does not exist.
     """
-    path = table_path(folder, name)
+    path = f"{folder.rstrip('/')}/{files[name]}" if name in (files or {}) else table_path(folder, name)
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
@@ -120,8 +109,8 @@ def with_position(df: DataFrame) -> DataFrame:
     The position is exact and needs no sort: it is the Parquet row index within the
     file plus the number of rows in the files before it (files in path order). A
     single-file table needs no per-file counts at all; otherwise the per-file counts
-    form a small table (one row per file) that is broadcast when the file count is
-    bounded, and shuffled otherwise.
+    form a small table (one row per file), which Spark broadcasts if its measured size
+    allows.
     """
     scanned = df.select("*", F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.row_index").alias("_row"))
@@ -131,8 +120,6 @@ def with_position(df: DataFrame) -> DataFrame:
     counts = scanned.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    if len(files) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return (scanned.join(offsets, "_file")
             .withColumn(POSITION, F.col("_offset") + F.col("_row") + F.lit(1))
             .drop("_file", "_row", "_offset"))
@@ -142,7 +129,3 @@ def read_raw_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW
                     position: bool = False) -> dict[str, DataFrame]:
     """Read several raw tables from one folder; the first missing one fails the load."""
     return {name: read_table(spark, folder, name, position=position) for name in names}
-
-
-def drop_position(df: DataFrame) -> DataFrame:
-    return df.drop(POSITION)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from starforge.functions.timestamps import parse_time
 
-LATENESS = "60 days"
+LATENESS = "60 days 1 second"  # a row as old as the watermark itself is dropped, and 60 days must count
 
 
 def daily_revenue_stream(items: DataFrame, orders: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -72,5 +72,8 @@ def latest_result(spark: SparkSession, target: str) -> DataFrame:
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     versions = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                      if s.getPath().getName().startswith("v="))
+                      if s.getPath().getName().startswith("v=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    if not versions:
+        raise FileNotFoundError(f"no complete revenue version below {target}")
     return spark.read.parquet(f"{target}/{versions[-1]}")

@@ -43,7 +43,7 @@ def state(s):
 
 
 def parse(s):
-    if s is None or not isinstance(s, str) or not TIME_SHAPE.match(s):
+    if s is None or not isinstance(s, str) or not TIME_SHAPE.fullmatch(s):
         return None
     try:
         return pd.Timestamp(s).to_pydatetime()

@@ -59,3 +59,12 @@ def test_money_rounds_half_up(spark):
     df = spark.createDataFrame([(1.005,), (58.90 + 13.29,), (0.1 + 0.2,), (None,)], "x double")
     assert [r[0] for r in df.select(money("x")).collect()] == [
         Decimal("1.01"), Decimal("72.19"), Decimal("0.30"), None]
+
+
+def test_time_followed_by_a_line_break_is_not_a_time(spark):
+    from starforge.functions.timestamps import parse_time, parse_time_strict
+
+    rows = spark.createDataFrame([("2017-10-15 00:30:00\n",), ("2017-10-15 00:30:00\r\n",)], "t string")
+    assert [r[0] for r in rows.select(parse_time("t")).collect()] == [None, None]
+    with pytest.raises(Exception, match="malformed"):
+        rows.select(parse_time_strict("t")).collect()

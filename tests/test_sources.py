@@ -35,3 +35,26 @@ def test_command_line_refresh(spark, data_root, tmp_path, capsys):
     assert main(["refresh", "--raw", f"{data_root}/sf0.001", "--warehouse-folder", str(tmp_path / "wh")]) == 0
     out = capsys.readouterr().out
     assert "fact_sales" in out and "dim_tiempo" in out
+
+
+def test_command_line_writes_every_violation(spark, data_root, tmp_path):
+    from starforge.__main__ import main
+
+    for name in RAW_TABLES:
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    translation = spark.read.parquet(str(tmp_path / "product_category_name_translation.parquet"))
+    translation.union(translation).write.parquet(str(tmp_path / "twice.parquet"))
+    assert main(["check", "--raw", str(tmp_path), "--output", str(tmp_path / "out"),
+                 "--table-file", "product_category_name_translation=twice.parquet"]) == 0
+    found = spark.read.parquet(str(tmp_path / "out" / "lookup_keys"))
+    assert found.count() >= translation.count() > 20
+
+
+def test_refresh_needs_all_nine_tables(spark, data_root, tmp_path):
+    from starforge.plans.warehouse import count_raw_tables
+
+    for name in RAW_TABLES:
+        if name != "sellers":
+            shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    with pytest.raises(MissingTableError, match="'sellers'"):
+        count_raw_tables(spark, str(tmp_path))

@@ -141,3 +141,25 @@ def test_materialized_star_equals_lazy_build(spark, data_root, odd_star):
     written = publish_star(odd_star)
     for name in STAR_TABLES:
         assert _rows(written[name]) == _rows(lazy[name]), name
+
+
+def test_unreadable_staged_time_keeps_previous_rows(spark, data_root, odd_star, scratch):
+    warehouse = wh.derby_warehouse(spark)
+    published = publish_star(odd_star)
+    wh.replace_tables(warehouse, published)
+    before = warehouse.counts(STAR_TABLES).collect()
+    bad = dict(published, dim_tiempo=published["dim_tiempo"].withColumn("fecha", F.lit("not a time")))
+    wh.stage_star(spark, bad, scratch).collect()
+    with pytest.raises(Exception, match="malformed staged fecha"):
+        wh.reload_from_staging(spark, scratch, warehouse)
+    assert warehouse.counts(STAR_TABLES).collect() == before
+
+
+def test_staging_keeps_empty_text_and_null_tokens(spark, odd_star, scratch):
+    table = publish_star(odd_star)["dim_cliente"].limit(3)
+    text = next(c for c, kind in table.dtypes if kind == "string")
+    values = spark.createDataFrame([("",), ("NA",), (None,)], f"{text} string")
+    staged = table.drop(text).limit(1).crossJoin(values).select(table.columns)
+    wh.write_csv(staged, f"{scratch}/dim_cliente")
+    back = wh.read_staged_table(spark, scratch, "dim_cliente")
+    assert {r[text] for r in back.collect()} == {"", "NA", None}
