@@ -118,7 +118,8 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     order = settle(follow(sizes))
     quarters = sizes.groupBy("doc_id").agg(F.max(F.floor(F.col("n_chars") / 4)).alias("quarter"))
     wanted = order.join(quarters, "doc_id").select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "quarter")
-    beginnings = (texts.join(wanted, "doc_id").select(F.col("before").alias("doc_id"), F.substr("text", F.lit(1), F.col("quarter").cast("int")).alias("beginning"))
+    # Both joins keep all texts, so that Spark shuffles the texts once.
+    beginnings = (texts.join(wanted, "doc_id", "left").select(F.col("before").alias("doc_id"), F.substr("text", F.lit(1), F.col("quarter").cast("int")).alias("beginning"))
                   .groupBy("doc_id").agg(F.min("beginning").alias("beginning")))
     size, quarter = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - quarter), F.coalesce(F.substr("beginning", F.lit(1), quarter), F.lit("")))
