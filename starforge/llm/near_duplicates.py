@@ -124,6 +124,9 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     same = signed.where("doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("id"))
     classes = settle(same)
     members = signed.join(classes, "signature").select("doc_id", F.col("id").alias("class_id")).distinct()
+    # Seven bits of each coordinate are enough to compare two signatures.
+    sketches = classes.select("id", F.transform("signature", lambda x: x.bitwiseAND(127).cast("tinyint")).alias("sketch"))
+    sketch_of = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"{name}_sketch"))
     signature_of = lambda name: classes.select(F.col("id").alias(name), F.col("signature").alias(f"{name}_signature"))
     apart = signature_of("id").select("id", "id_signature", F.explode(F.sequence(F.lit(0), F.lit(COORDINATES - 1), F.lit(BAND_ROWS[0]))).alias("at"))
     links = []
@@ -132,8 +135,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         banded = apart.select("id", "at", band.alias("band"))
         pivots = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
         paired = settle(banded.join(pivots, "band").where("id != pivot").select("id", "at", "pivot"))
-        compared = settle(paired.select("id", "pivot").distinct().join(signature_of("id"), "id").join(signature_of("pivot"), "pivot")
-                          .select("id", "pivot", (_agreement("id_signature", "pivot_signature") >= least).alias("near")))
+        compared = settle(paired.select("id", "pivot").distinct().join(sketch_of("id"), "id").join(sketch_of("pivot"), "pivot")
+                          .select("id", "pivot", (_agreement("id_sketch", "pivot_sketch") >= least).alias("near")))
         links.append(compared.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
         apart = paired.join(compared.where("not near"), ["id", "pivot"]).select("id", "at").join(signature_of("id"), "id")
         if compared.where("not near").isEmpty():
