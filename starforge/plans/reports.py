@@ -270,6 +270,16 @@ def review_response_time(raw) -> DataFrame:
         F.avg(F.when(answered, hours)).alias("avg_answer_hours"))
 
 
+def review_score_by_lateness(raw) -> DataFrame:
+    """Reviews and their mean score, for orders delivered after the promised day and for others."""
+    delivered, promised = parse_time("order_delivered_customer_date"), parse_time("order_estimated_delivery_date")
+    orders = (raw["shop_orders"].where((F.col("order_status") == "delivered") & delivered.isNotNull() & promised.isNotNull())
+              .select("order_id", F.when(F.to_date(delivered) > F.to_date(promised), "late").otherwise("on_time").alias("delivery"))
+              .distinct())
+    return (raw["order_reviews"].distinct().join(orders, "order_id")
+            .groupBy("delivery").agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")))
+
+
 def order_status_summary(raw) -> DataFrame:
     orders = raw["shop_orders"].select("order_id", "order_status").distinct()
     with_items = raw["order_items"].select("order_id").distinct().withColumn("_items", F.lit(True))
@@ -437,6 +447,10 @@ def review_response_time_job(spark: SparkSession, folder: str) -> DataFrame:
     return review_response_time(_raw(spark, folder, "order_reviews"))
 
 
+def review_score_by_lateness_job(spark: SparkSession, folder: str) -> DataFrame:
+    return review_score_by_lateness(_raw(spark, folder, "order_reviews", "shop_orders"))
+
+
 def order_status_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_status_summary(_raw(spark, folder, "shop_orders", "order_items", "order_payments"))
 

@@ -420,6 +420,17 @@ def star_from_folder(spark, folder: str) -> Star:
 
 # ---------------------------------------------------------------- jobs on a raw folder
 
+def dim_seller(sellers: DataFrame) -> DataFrame:
+    """One row per seller, numbered by first appearance; lookup key seller_id."""
+    first = sellers.groupBy("seller_id").agg(F.min(F.struct(POSITION, "seller_city", "seller_state")).alias("_row"))
+    return (number_rows(first.select("seller_id", "_row.*"), [POSITION], "id_vendedor")
+            .select("id_vendedor", "seller_id", clean_city("seller_city").alias("ciudad"), clean_state("seller_state").alias("estado")))
+
+
+def dim_seller_job(spark, folder: str) -> DataFrame:
+    return dim_seller(read_table(spark, folder, "sellers", position=True))
+
+
 def dim_customer_job(spark, folder: str) -> DataFrame:
     return publish("dim_cliente", dim_customer(read_table(spark, folder, "customers", position=True)))
 
