@@ -22,7 +22,6 @@ from starforge.llm.repeats import Anchors, Stretch, pick_anchors, remove_repeats
 
 WINDOW = 50
 GRAM = 20
-NAME_BITS = 21  # three names fit one number
 
 
 def _anchors(texts: pa.Array) -> Iterator[Anchors]:
