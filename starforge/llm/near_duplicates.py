@@ -8,8 +8,8 @@ about as many darts whether it is short or long. Two signatures agree on a coord
 the texts' weighted Jaccard similarity.
 
 Texts with equal signatures form a class. Bands of coordinates then bring similar classes
-together: within a band's group every class is compared with the group's smallest, never with all
-others. Texts that this leaves apart, because a group mixes several kinds of text, are grouped again
+together: within a band's group every class is compared with the group's smallest, its pivot, and
+never with all others. Texts that this leaves apart, because a group mixes several kinds of text, are grouped again
 by longer bands, which tell the kinds apart: two texts of similarity 0.8 still share eight bands of
 six coordinates and five of eight, texts of similarity 0.5 hardly one.
 """
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 128
 BAND_ROWS = (4, 6, 8, 12, 16)  # coordinates that must agree, at first and in each later pass
+BANDS = COORDINATES // BAND_ROWS[0]  # of each pass; later ones overlap
+SKETCH_BITS = 7  # of each coordinate, enough to compare two signatures
 SLABS = [2.0**-6] + [2.0**-n for n in range(6, 0, -1)]  # widths of the first ranks; later slabs have width 1
 
 
@@ -80,13 +82,23 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = words.run_starts(SHINGLE_WORDS)
             first, last = np.concatenate([at, (ends - words.counts)[short]]), np.concatenate([at + SHINGLE_WORDS, ends[short]])
             signatures = dart_signatures(words.text[first], Rolling(words.hashes, WORD_BASE).hash(first, last), n)
-            small = (signatures ^ signatures >> U64(32)).astype(np.uint32).view(np.int32)
+            small = (signatures ^ signatures >> U64(32)).astype(np.uint16).view(np.int16)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(words.first, n), pa.array(list(small), pa.list_(pa.int32()))], ["doc_id", "signature"])
+                [batch["doc_id"].slice(words.first, n), pa.array(list(small), pa.list_(pa.int16())), pa.array(list(_sketches(small)), pa.list_(pa.int64()))],
+                ["doc_id", "signature", "sketch"])
+
+
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """The lowest bits of all coordinates, each number holding one bit of 64 of them."""
+    planes = [np.packbits(signatures >> bit & 1, axis=1).view(np.int64) for bit in range(SKETCH_BITS)]
+    return np.concatenate(planes, axis=1)
 
 
 def _agreement(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
+    words = COORDINATES // 64
+    differ = [reduce(Column.bitwiseOR, (F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(word, SKETCH_BITS * words, words)))
+              for word in range(words)]
+    return 1 - reduce(Column.__add__, map(F.bit_count, differ)) / COORDINATES
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -119,28 +131,31 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     ignored.
     """
     least = similarity - math.sqrt(similarity * (1 - similarity) / COORDINATES)
-    signed = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(_sign, "doc_id long, signature array<int>")
-    signed = settle(signed)
-    same = signed.where("doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("id"))
-    classes = settle(same)
-    members = signed.join(classes, "signature").select("doc_id", F.col("id").alias("class_id")).distinct()
-    # Seven bits of each coordinate are enough to compare two signatures.
-    sketches = classes.select("id", F.transform("signature", lambda x: x.bitwiseAND(127).cast("tinyint")).alias("sketch"))
-    sketch_of = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"{name}_sketch"))
-    signature_of = lambda name: classes.select(F.col("id").alias(name), F.col("signature").alias(f"{name}_signature"))
-    apart = signature_of("id").select("id", "id_signature", F.explode(F.sequence(F.lit(0), F.lit(COORDINATES - 1), F.lit(BAND_ROWS[0]))).alias("at"))
+    signed = settle(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+                    .mapInArrow(_sign, "doc_id long, signature array<smallint>, sketch array<long>")
+                    .select("*", F.xxhash64("signature").alias("key"), F.xxhash64(F.lit(1), "signature").alias("key2")))
+    classes = settle(signed.where("doc_id is not null").groupBy("key", "key2")
+                     .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))
+    members = (signed.select("doc_id", "key", "key2").join(classes.select("key", "key2", "id"), ["key", "key2"])
+               .select("doc_id", F.col("id").alias("class_id")).distinct())
+    sketch_of = lambda name: classes.select(F.col("id").alias(name), F.col("sketch").alias(f"{name}_sketch"))
+    # Signatures go on with their own beginning, so that the last bands are as long as the others.
+    rings = classes.select("id", F.concat("signature", F.slice("signature", 1, max(BAND_ROWS))).alias("ring"))
+    apart = rings.select("id", "ring", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("at"))
     links = []
     for rows in BAND_ROWS:
-        band = F.xxhash64("at", F.slice(F.concat("id_signature", "id_signature"), F.col("at") + 1, F.lit(rows)))
-        banded = apart.select("id", "at", band.alias("band"))
-        pivots = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-        paired = settle(banded.join(pivots, "band").where("id != pivot").select("id", "at", "pivot"))
-        compared = settle(paired.select("id", "pivot").distinct().join(sketch_of("id"), "id").join(sketch_of("pivot"), "pivot")
-                          .select("id", "pivot", (_agreement("id_sketch", "pivot_sketch") >= least).alias("near")))
+        banded = apart.select("id", "at", F.xxhash64("at", F.slice("ring", F.col("at") * BAND_ROWS[0] + 1, F.lit(rows))).alias("band"))
+        pivots = settle(banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("_last")).where("pivot != _last").drop("_last"))
+        pairs = (banded.join(pivots, "band").where("id != pivot")
+                 .groupBy("id", "pivot").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("bands")))
+        compared = settle(pairs.join(sketch_of("id"), "id").join(sketch_of("pivot"), "pivot")
+                          .select("id", "pivot", "bands", (_agreement("id_sketch", "pivot_sketch") >= least).alias("near")))
         links.append(compared.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-        apart = paired.join(compared.where("not near"), ["id", "pivot"]).select("id", "at").join(signature_of("id"), "id")
-        if compared.where("not near").isEmpty():
+        left = compared.where("not near")
+        if left.isEmpty():
             break
+        at = F.explode(F.filter(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda n: F.getbit("bands", n) == 1))
+        apart = left.groupBy("id").agg(F.bit_or("bands").alias("bands")).join(rings, "id").select("id", "ring", at.alias("at"))
     links.append(members.where("doc_id != class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")))
     components = connect(reduce(DataFrame.union, links))
     grouped = members.join(components, F.col("doc_id") == F.col("id"), "left")
