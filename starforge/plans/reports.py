@@ -234,7 +234,7 @@ def seller_to_customer_flows(raw) -> DataFrame:
     customer_states = raw["customers"].select(
         "customer_id", clean_state("customer_state").alias("customer_state")).distinct()
     order_states = (order_customers.join(customer_states, "customer_id", "left")
-                    .select("order_id", "customer_state").distinct())
+                    .select("order_id", "customer_state"))
     flows = (items.join(seller_states, "seller_id", "left")
              .join(order_states, "order_id", "left"))
     return flows.groupBy("seller_state", "customer_state").agg(

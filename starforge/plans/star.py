@@ -453,10 +453,6 @@ def dim_time_job(spark, folder: str) -> DataFrame:
     return publish("dim_tiempo", dim_time(read_table(spark, folder, "shop_orders", position=True)))
 
 
-def fact_sales_job(spark, folder: str) -> DataFrame:
-    return publish("fact_sales", fact_sales(read_star_inputs(spark, folder)))
-
-
 def sales_by_quarter(raw: dict[str, DataFrame]) -> DataFrame:
     """Total sales and sale rows per purchase year and quarter over the star.
 
