@@ -54,7 +54,7 @@ def test_positions_span_several_files(spark, tmp_path):
 
 
 def test_fact_ids_ignore_the_shuffle_partition_count(spark, data_root):
-    from starforge.plans.star import fact_sales_job
+    from starforge.plans.materialize import fact_sales_job
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []

@@ -4,7 +4,13 @@ import pytest
 
 from starforge.plans import checks, cleaning, profiling, reports, star
 
-JOBS = [star.fact_sales_job, star.dim_location_job, star.dim_time_job, reports.sales_by_state_job,
+
+def planned_fact(spark, folder):
+    """The fact as one plan, without the step that writes its rows."""
+    return star.publish("fact_sales", star.fact_sales(star.read_star_inputs(spark, folder)))
+
+
+JOBS = [planned_fact, star.dim_location_job, star.dim_time_job, reports.sales_by_state_job,
         reports.top_products_by_quarter_job, reports.customer_value_job, profiling.table_profile_job,
         profiling.approx_distinct_profile_job, checks.orphan_audit_job, cleaning.normalize_text_job,
         profiling.key_skew_profile_job]
@@ -44,7 +50,7 @@ def test_single_partition_windows_only_over_small_tables(spark, data_root):
     block sizes, per-file row counts and the values inside a median bracket."""
     allowed = ["sum(_n", "sum(_rows", "sum(c#"]
     seen = 0
-    for job in (star.fact_sales_job, star.dim_product_job, reports.top_categories_job):
+    for job in (planned_fact, star.dim_product_job, reports.top_categories_job):
         extra = []
         if job is reports.top_categories_job:
             # The final ranking of a single-group top-k sees at most spread * k rows.

@@ -116,7 +116,7 @@ def test_csv_reader_edge_cases(spark, tmp_path):
 
 def test_csv_round_trip_of_the_fact(spark, data_root):
     got = wh.csv_round_trip_job(spark, f"{data_root}/odd")
-    from starforge.plans.star import fact_sales_job
+    from starforge.plans.materialize import fact_sales_job
 
     want = fact_sales_job(spark, f"{data_root}/odd")
     assert got.dtypes == want.dtypes
