@@ -5,7 +5,8 @@ Hashed darts are thrown at the region of weight and rank that each shingle spans
 on one coordinate of the signature, and a coordinate keeps its dart of lowest rank. Ranks are
 gone through from low to high in slabs, only until every coordinate has a dart, so a text costs
 about as many darts whether it is short or long. Two signatures agree on a coordinate as often as
-the texts' weighted Jaccard similarity.
+the texts' weighted Jaccard similarity. Where that estimate leaves doubt, the shingles themselves are
+compared.
 
 Texts with equal signatures form a class. Bands of coordinates then bring similar classes
 together: within a band's group every class is compared with the group's smallest, its pivot, and
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import read_corpus_table, settle, text_or_empty
-from starforge.llm.hashing import U64, WORD_BASE, Rolling, hashed_words, mix
+from starforge.llm.hashing import U64, WORD_BASE, Rolling, Words, hashed_words, mix
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -46,15 +47,29 @@ def _dart_counts(width: float) -> np.ndarray:
 BOUNDS = {width: _dart_counts(width) for width in {*SLABS, 1.0}}
 
 
-def dart_signatures(text: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray:
-    """One signature per text, from the shingles of all of them; a text without shingles has zeros."""
+def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Of each shingle, its text's number within the chunk, and its hash."""
+    ends = np.cumsum(words.counts)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE_WORDS))  # one shingle of all their words
+    at = words.run_starts(SHINGLE_WORDS)
+    first, last = np.concatenate([at, (ends - words.counts)[short]]), np.concatenate([at + SHINGLE_WORDS, ends[short]])
+    return words.text[first], Rolling(words.hashes, WORD_BASE).hash(first, last)
+
+
+def _unit_cells(text: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles by text, with another hash for each unit of a shingle's weight."""
     order = np.lexsort((shingles, text))
     text, shingles = text[order], shingles[order]
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (shingles[1:] != shingles[:-1])
     # The n-th occurrence of a shingle is the n-th unit of its weight.
     unit = np.arange(len(text)) - np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
-    cells = mix(shingles + unit.astype(U64) * U64(0xD6E8FEB86659FD93))
+    return text, mix(shingles + unit.astype(U64) * U64(0xD6E8FEB86659FD93))
+
+
+def dart_signatures(text: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray:
+    """One signature per text, from the shingles of all of them; a text without shingles has zeros."""
+    text, cells = _unit_cells(text, shingles)
     signatures = np.full(texts * COORDINATES, np.iinfo(U64).max)
     slab = 0
     while len(cells):
@@ -77,11 +92,8 @@ def dart_signatures(text: np.ndarray, shingles: np.ndarray, texts: int) -> np.nd
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in hashed_words(batch["text"]):
-            n, ends = len(words.counts), np.cumsum(words.counts)
-            short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE_WORDS))  # one shingle of all their words
-            at = words.run_starts(SHINGLE_WORDS)
-            first, last = np.concatenate([at, (ends - words.counts)[short]]), np.concatenate([at + SHINGLE_WORDS, ends[short]])
-            signatures = dart_signatures(words.text[first], Rolling(words.hashes, WORD_BASE).hash(first, last), n)
+            n = len(words.counts)
+            signatures = dart_signatures(*_shingles(words), n)
             small = (signatures ^ signatures >> U64(32)).astype(np.uint16).view(np.int16)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(words.first, n), pa.array(list(small), pa.list_(pa.int16())), pa.array(list(_sketches(small)), pa.list_(pa.int64()))],
@@ -101,6 +113,28 @@ def _agreement(a: str, b: str) -> Column:
     return 1 - reduce(Column.__add__, map(F.bit_count, differ)) / COORDINATES
 
 
+def _cells_of_each(texts: pa.Array) -> Iterator[np.ndarray]:
+    for words in hashed_words(texts):
+        text, cells = _unit_cells(*_shingles(words))
+        yield from np.split(cells, np.searchsorted(text, np.arange(1, len(words.counts))))
+
+
+def _really_near(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of doc_ids whose texts have at least this weighted Jaccard similarity."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for a, b in zip(_cells_of_each(batch["a_text"]), _cells_of_each(batch["b_text"])):
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                near.append(shared >= similarity * (len(a) + len(b) - shared))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = settle(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).join(wanted, "doc_id", "left_semi").distinct())
+    text_of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    return pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
+
+
 def connect(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): rows (id, component), the component's smallest id.
 
@@ -124,13 +158,14 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """Per doc_id of ``docs`` (doc_id, text): ``group_id``, the smallest doc_id of its group of near
     copies, and ``class_id``, the smallest doc_id with the same signature.
 
-    Texts are linked from an estimated similarity of ``similarity`` less one standard error, and
-    links connect groups. A document without copies is a group of its own. Null and empty texts
+    Texts are linked from a similarity of ``similarity`` on, and links connect groups. Where the
+    signatures' estimate is within three standard errors of it, the texts themselves are compared.
+    A document without copies is a group of its own. Null and empty texts
     and texts of white space are copies of each other. Rows that share a doc_id are one document,
     which joins the groups of all its texts. A null doc_id has a null group. Other columns are
     ignored.
     """
-    least = similarity - math.sqrt(similarity * (1 - similarity) / COORDINATES)
+    doubt = 3 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
     signed = settle(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
                     .mapInArrow(_sign, "doc_id long, signature array<smallint>, sketch array<long>")
                     .select("*", F.xxhash64("signature").alias("key"), F.xxhash64(F.lit(1), "signature").alias("key2")))
@@ -142,22 +177,32 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     # Signatures go on with their own beginning, so that the last bands are as long as the others.
     rings = classes.select("id", F.concat("signature", F.slice("signature", 1, max(BAND_ROWS))).alias("ring"))
     apart = rings.select("id", "ring", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("at"))
-    links = []
+    links, unsure = [], []
     for rows in BAND_ROWS:
         banded = apart.select("id", "at", F.xxhash64("at", F.slice("ring", F.col("at") * BAND_ROWS[0] + 1, F.lit(rows))).alias("band"))
         pivots = settle(banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("_last")).where("pivot != _last").drop("_last"))
         pairs = (banded.join(pivots, "band").where("id != pivot")
                  .groupBy("id", "pivot").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("bands")))
         compared = settle(pairs.join(sketch_of("id"), "id").join(sketch_of("pivot"), "pivot")
-                          .select("id", "pivot", "bands", (_agreement("id_sketch", "pivot_sketch") >= least).alias("near")))
-        links.append(compared.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-        left = compared.where("not near")
+                          .select("id", "pivot", "bands", _agreement("id_sketch", "pivot_sketch").alias("alike")))
+        near = F.col("alike") >= similarity + doubt
+        pair = F.col("id").alias("a"), F.col("pivot").alias("b")
+        links.append(compared.where(near).select(*pair))
+        unsure.append(compared.where(~near & (F.col("alike") >= similarity - doubt)).select(*pair))
+        left = compared.where(~near)
         if left.isEmpty():
             break
         at = F.explode(F.filter(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda n: F.getbit("bands", n) == 1))
         apart = left.groupBy("id").agg(F.bit_or("bands").alias("bands")).join(rings, "id").select("id", "ring", at.alias("at"))
     links.append(members.where("doc_id != class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")))
     components = connect(reduce(DataFrame.union, links))
+    component_of = lambda name: components.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
+    # What other links connect anyway needs no comparison.
+    open_ = settle(reduce(DataFrame.union, unsure).distinct().join(component_of("a"), "a", "left").join(component_of("b"), "b", "left")
+                   .where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b"))
+    if not open_.isEmpty():
+        links.append(_really_near(open_, docs, similarity))
+        components = connect(reduce(DataFrame.union, links))
     grouped = members.join(components, F.col("doc_id") == F.col("id"), "left")
     lone = signed.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("group_id"), F.lit(None).cast("long").alias("class_id"))
     return (grouped.groupBy("doc_id").agg(F.min(F.coalesce("component", "doc_id")).alias("group_id"), F.min("class_id").alias("class_id"))
