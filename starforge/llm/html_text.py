@@ -3,10 +3,10 @@
 The standard library's streaming parser turns a page into lines: the text of each block, with the
 number of tags that surround it. Menus and adverts have many tags for little text, articles the
 reverse, so the text-to-tag ratio of each line is smoothed with a Gaussian over its neighbours,
-and lines above a threshold taken from the page itself form the content region. The region then
-takes in everything that stands in the same article element, so that headings and short
-paragraphs stay. Elements that name themselves as furniture (menus, footers, comments, forms) are
-left out wherever they stand.
+and lines above a threshold taken from the page itself are content. Each article element that holds
+such lines stays whole, so that its headings and short paragraphs do; where no article element
+encloses them, lines are chosen one by one, and a heading goes with the line after it. Elements that
+name themselves as furniture (menus, footers, comments, forms) are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ ARTICLE_NAMES = frozenset("article content entry main post story".split())
 #: A new element of the first kind ends an open one of these.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}} | {tag: {"p"} for tag in BLOCKS - {"p", "li", "dt", "dd", "tr", "option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SMOOTHING = 1.5  # the Gaussian's standard deviation in lines
 KERNEL = np.exp(-0.5 * (np.arange(-4, 5) / SMOOTHING) ** 2)
 SCHEMA = "page_id long, url string, text string, n_chars long"
@@ -58,23 +59,24 @@ def without_broken_end(html: str) -> str:
 
 
 class Lines(HTMLParser):
-    """Collects ``lines``: text, number of tags, whether it is furniture, enclosing article."""
+    """Collects ``lines``: text, number of tags, if all is linked, if a heading, if furniture, enclosing article."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, int]] = []
+        self.lines: list[tuple[str, int, bool, bool, bool, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # tag, furniture, number of the article
-        self.articles, self.tags, self.parts = 0, 0, []
+        self.articles, self.tags, self.parts, self.linked = 0, 0, [], True
         self.feed(without_broken_end(html))
         self.close()
         self.end_line()
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            _, furniture, article = self.open[-1] if self.open else ("", False, 0)
-            self.lines.append((text, self.tags, furniture, article))
+            tag, furniture, article = self.open[-1] if self.open else ("", False, 0)
+            self.lines.append((text, self.tags, self.linked, tag in HEADINGS, furniture, article))
             self.tags = 0
         self.parts.clear()
+        self.linked = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -117,21 +119,36 @@ class Lines(HTMLParser):
         if self.open and self.open[-1][0] in ("script", "style"):
             return
         self.parts.append(data)
+        if self.linked and not data.isspace():
+            self.linked = any(tag == "a" for tag, *_ in self.open)
+
+
+def _smoothed(ratios: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The weighted mean of the ratios around each line of ``among``, of which only these count."""
+    weights = np.convolve(among, KERNEL)[4:-4]
+    return np.convolve(ratios * among, KERNEL)[4:-4] / np.where(among, weights, 1)
 
 
 def main_text(html: str) -> str:
     lines = Lines(html).lines
-    if not any(not furniture for _, _, furniture, _ in lines):
+    if not any(not furniture for *_, furniture, _ in lines):
         return ""
     lengths = np.array([len(text) for text, *_ in lines], float)
     ratios = lengths / np.array([max(1, tags) for _, tags, *_ in lines])
-    weights = np.convolve(np.ones(len(lines)), KERNEL)[4:-4]  # fewer neighbours at either end
-    smooth = np.convolve(ratios, KERNEL)[4:-4] / weights
-    kept = ~np.array([furniture for _, _, furniture, _ in lines])
-    dense = kept & (smooth >= min(smooth.std(), smooth[kept].max()))
+    kept = ~np.array([furniture for *_, furniture, _ in lines])
     articles = np.array([article for *_, article in lines])
-    region = np.bincount(articles[dense], lengths[dense]).argmax()
-    return "\n".join(text for (text, *_), keep, article in zip(lines, kept, articles) if keep and article == region)
+    smooth = _smoothed(ratios, np.ones(len(lines), bool))
+    threshold = min(smooth.std(), smooth[kept].max())
+    regions = np.setdiff1d(articles[kept & (smooth >= threshold)], [0])
+    outside = kept & (articles == 0)
+    linked = np.array([linked for _, _, linked, *_ in lines])  # a link beside the text is no part of it
+    dense = (ratios >= threshold) | ~linked & (_smoothed(ratios, outside) >= threshold)
+    chosen = kept & np.isin(articles, regions) | outside & dense
+    places = np.flatnonzero(outside)
+    for place, following in zip(places[-2::-1], places[:0:-1]):
+        if lines[place][3]:  # a heading goes with what it heads
+            chosen[place] = chosen[following]
+    return "\n".join(text for (text, *_), choose in zip(lines, chosen) if choose)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
