@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import read_corpus_table, settle, text_or_empty
+from starforge.llm.near_duplicates import group_near_duplicates
 
 THRESHOLD = 0.3
 MAX_LABELLED = 20_000  # labelled texts to learn from
@@ -134,11 +135,13 @@ def _surplus(part: Column, rest: Column, share: float) -> Column:
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """Learn from rows (text, toxic 0 or 1). Without both labels there, no term is learned.
 
-    Copies would make chance words look telling, so texts with the same longest word count once.
+    Copies would make chance words look telling, so near copies with the same label count once.
     """
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w), w)))
-    rows = settle(labelled.select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("toxic"))
-                  .groupBy(longest.alias("longest"), "toxic").agg(F.min("text").alias("text")).select("text", "toxic"))
+    folded = F.arrow_udf(lambda texts: pa.array([fold(text.as_py()) for text in texts], pa.string()), "string")
+    given = settle(labelled.select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("toxic"))
+                   .withColumn("folded", folded("text")).withColumn("doc_id", F.xxhash64("folded")))
+    groups = group_near_duplicates(given.select("doc_id", F.col("folded").alias("text")))
+    rows = settle(given.join(groups, "doc_id").groupBy("group_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic"))
     counts = dict(rows.groupBy("toxic").count().collect())
     clean, toxic = counts.get(0, 0), counts.get(1, 0)
     if not clean or not toxic:
