@@ -81,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, tilts: Sequ
     ``taken`` counts the words that training draws from the document, repeats included; the one
     document at which a source's target is met is drawn in part. ``position`` is the progress at
     which the document is first due and null if it is never drawn; ``passes`` counts how often
-    it is begun.
+    it is begun, and ``positions`` says when, once for each pass.
 
     A null or empty text has size 0 and is never drawn. A null source is a source of its own.
     Rows that repeat each other are separate documents. Other columns are ignored. The result
@@ -111,21 +111,31 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, tilts: Sequ
     left = goal - whole * F.col("source_size") - F.col("_start")
     part = F.greatest(F.lit(0), F.least("size", left)).cast("long")
     taken = whole * F.col("size") + part
+    due = lambda n: progress((F.col("_start") + n * F.col("source_size")) / F.col("target"), F.col("tilt"))
+    begun = F.when(F.col("passes") > 0, F.sequence(F.lit(0).cast("long"), F.col("passes") - 1)).otherwise(F.array().cast("array<bigint>"))
     return (joined.withColumn("taken", taken)
             .withColumn("passes", F.when(F.col("size") > 0, whole + (part > 0).cast("long")).otherwise(0))
-            .withColumn("position", F.when(taken > 0, progress(F.col("_start") / F.col("target"), F.col("tilt"))))
-            .select("doc_id", "size", "source_size", "target", "taken", "source", "passes", "position")
+            .withColumn("positions", F.transform(begun, due))
+            .withColumn("position", F.get("positions", F.lit(0)))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "passes", "position", "positions")
             .orderBy(F.col("position").asc_nulls_last(), "source", "doc_id"))
 
 
 def draw_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix draws, with its plan for them, sorted by position."""
+    """The rows of ``docs`` in training order, once for each time that the mix draws them.
+
+    ``mix_taken`` counts the words of this draw, ``mix_passes`` all draws of the document, and
+    ``mix_position`` is the progress at which this draw is due.
+    """
     plan = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id", "source", "size"])
     sized = docs.withColumn("_size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
     same = (F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("d.source").eqNullSafe(F.col("p.source"))
             & (F.col("d._size") == F.col("p.size")))
     return (sized.alias("d").join(plan.alias("p"), same)
-            .select(*(F.col(f"d.`{c}`") for c in docs.columns), *(F.col(f"p.{c}").alias(f"mix_{c}") for c in ("taken", "passes", "position")))
+            .select(*(F.col(f"d.`{c}`") for c in docs.columns), F.col("p.taken").alias("_taken"), F.col("p.size").alias("_size"),
+                    F.col("p.passes").alias("mix_passes"), F.posexplode("p.positions").alias("_pass", "mix_position"))
+            .select(*(F.col(f"`{c}`") for c in docs.columns), F.least("_size", F.col("_taken") - F.col("_pass") * F.col("_size")).alias("mix_taken"),
+                    "mix_passes", "mix_position")
             .orderBy("mix_position", "source", "doc_id"))
 
 
