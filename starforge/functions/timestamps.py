@@ -32,3 +32,9 @@ def parse_time_strict(c: str | Column, what: str = "time") -> Column:
     return (F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
             .when(parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit(f"malformed {what}: '"), c, F.lit("'")))))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one zone-less time to another, whatever the session's time zone."""
+    in_day = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.datediff(end, start).cast("long") * 86400 + in_day(end) - in_day(start)
