@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.money import money
 from starforge.functions.text import clean_city, clean_state
-from starforge.functions.timestamps import parse_time, parse_time_strict
+from starforge.functions.timestamps import EXPORT_FORMAT, parse_time, parse_time_strict, to_export_format
 from starforge.operators.first_seen import first_non_null
 from starforge.operators.ids import number_rows
 from starforge.operators.impute import median_fill
@@ -84,14 +84,33 @@ TEXT_LENGTHS = {
 }
 
 
+ORDER_TIMES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+               "order_delivered_customer_date", "order_estimated_delivery_date")
+
+
 # ---------------------------------------------------------------- raw inputs
 
-def read_star_inputs(spark, folder: str, fmt: str = "parquet",
-                     files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+def with_export_times(orders: DataFrame, time_format: str) -> DataFrame:
+    """Orders whose times are written in ``time_format``, in the export's usual one.
+
+    A purchase time in any other format fails the job; other times become null.
+    """
+    def rewritten(name: str) -> Column:
+        text, given = to_export_format(name, time_format), F.col(name)
+        if name != "order_purchase_timestamp":
+            return text
+        wrong = F.raise_error(F.concat(F.lit(f"malformed purchase time, not {time_format}: '"), given, F.lit("'")))
+        return F.when(given.isNull() | text.isNotNull(), text).otherwise(wrong)
+
+    return orders.withColumns({name: rewritten(name) for name in ORDER_TIMES if name in orders.columns})
+
+
+def read_star_inputs(spark, folder: str, fmt: str = "parquet", files: dict[str, str] | None = None,
+                     time_format: str = EXPORT_FORMAT) -> dict[str, DataFrame]:
     """The seven raw tables the star needs, with file positions, pruned to used columns.
 
     ``fmt`` is 'parquet' (``<table>.parquet``) or 'csv' (``<table>.csv``); ``files`` gives
-    other file names.
+    other file names, ``time_format`` how the order times are written.
     """
     cols = {
         "customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
@@ -108,11 +127,13 @@ def read_star_inputs(spark, folder: str, fmt: str = "parquet",
                                               "product_category_name_english"],
     }
     if fmt == "csv":
-        from starforge.sources.csv import read_raw_csv_table
-
-        return {name: read_raw_csv_table(spark, folder, name, position=True, files=files, columns=c)
-                for name, c in cols.items()}
-    return {name: read_table(spark, folder, name, position=True, columns=c, files=files) for name, c in cols.items()}
+        from starforge.sources.csv import read_raw_csv_table as read
+    else:
+        read = read_table
+    raw = {name: read(spark, folder, name, position=True, columns=c, files=files) for name, c in cols.items()}
+    if time_format != EXPORT_FORMAT:
+        raw["shop_orders"] = with_export_times(raw["shop_orders"], time_format)
+    return raw
 
 
 # ---------------------------------------------------------------- dimensions

@@ -6,8 +6,11 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starforge.functions import clean_city, clean_state, money, parse_time, parse_time_strict
+from starforge.functions.timestamps import seconds_between, to_export_format
+from starforge.plans.star import with_export_times
 from tests.bruteforce import city, state
 
 # Letters with and without accents, decomposed marks, digits, punctuation, padding and
@@ -68,3 +71,30 @@ def test_time_followed_by_a_line_break_is_not_a_time(spark):
     assert [r[0] for r in rows.select(parse_time("t")).collect()] == [None, None]
     with pytest.raises(Exception, match="malformed"):
         rows.select(parse_time_strict("t")).collect()
+
+
+def test_times_in_another_format(spark):
+    texts = ["31/12/2017 23:59:58", "2017-12-31 23:59:58", "1/2/2018 00:00:00", "31/12/2017 23:59:58\n", None, "30/02/2018 00:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in rows.select(to_export_format("t", "dd/MM/yyyy HH:mm:ss")).collect()]
+    assert got == ["2017-12-31 23:59:58", None, None, None, None, "2018-02-30 00:00:00"]
+    assert rows.limit(1).select(to_export_format(F.lit("07.[h]59:58-2017|12|31"), "HH.[h]mm:ss-yyyy|MM|dd")).first()[0] == "2017-12-31 07:59:58"
+    with pytest.raises(ValueError, match="time format"):
+        to_export_format("t", "dd/MM/yyyy")
+
+
+def test_purchase_times_must_be_in_the_format(spark):
+    orders = spark.createDataFrame([("31/12/2017 10:00:00", "bad"), (None, None)], "order_purchase_timestamp string, order_approved_at string")
+    assert [tuple(r) for r in with_export_times(orders, "dd/MM/yyyy HH:mm:ss").collect()] == [("2017-12-31 10:00:00", None), (None, None)]
+    with pytest.raises(Exception, match="malformed purchase time"):
+        with_export_times(orders, "yyyy/MM/dd HH:mm:ss").collect()
+
+
+def test_seconds_between_ignores_time_zones(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:  # clocks there went forward at midnight
+        times = (F.lit(t).cast("timestamp_ntz") for t in ("2017-10-14 23:30:00", "2017-10-15 00:30:01"))
+        assert spark.range(1).select(seconds_between(*times)).first()[0] == 3601
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -8,6 +8,8 @@ from starforge.plans.star import STAR_TABLES, publish_star
 from starforge.session import fresh_subfolder
 from starforge.sources.csv import read_raw_csv
 from starforge.sources.jdbc import TableSpec
+from starforge.sources.raw import RAW_TABLES
+from starforge.sources.versions import VersionedTables
 
 
 def _rows(df):
@@ -34,18 +36,34 @@ def test_refresh_twice_gives_same_rows(spark, data_root, odd_star):
         assert tables1[name] == _rows(published[name]), name
 
 
-def test_failed_validation_keeps_previous_rows(spark, data_root, odd_star, monkeypatch):
-    warehouse = wh.derby_warehouse(spark)
-    wh.refresh_star(spark, f"{data_root}/odd", warehouse)
+def test_invalid_star_keeps_previous_rows(spark, data_root, odd_star, scratch):
+    """A payment type too long for its column stops the refresh before the warehouse is touched."""
+    warehouse, files = wh.derby_warehouse(spark), VersionedTables(spark, f"{scratch}/warehouse")
+    wh.replace_tables(warehouse, publish_star(odd_star))
+    files.publish(publish_star(odd_star))
     before = warehouse.counts(STAR_TABLES).collect()
-
-    def broken(*args, **kwargs):
-        raise wh.StarValidationError("planted failure")
-
-    monkeypatch.setattr(wh, "validate_star", broken)
-    with pytest.raises(wh.StarValidationError):
-        wh.refresh_star(spark, f"{data_root}/odd", warehouse)
-    assert warehouse.counts(STAR_TABLES).collect() == before
+    for name in RAW_TABLES:
+        table = spark.read.parquet(f"{data_root}/odd/{name}.parquet")
+        if name == "order_payments":
+            table = table.withColumn("payment_type", F.repeat("payment_type", F.lit(9)))
+        table.write.parquet(f"{scratch}/raw/{name}.parquet")
+    for refresh in (lambda: wh.refresh_star(spark, f"{scratch}/raw", warehouse), lambda: wh.refresh_star_files(spark, f"{scratch}/raw", files.folder)):
+        with pytest.raises(wh.StarValidationError, match="dim_pago.tipo_pago"):
+            refresh()
+    assert warehouse.counts(STAR_TABLES).collect() == before and files.current() == 1
+
+
+def test_stopped_replacement_keeps_all_previous_rows(spark, odd_star):
+    """A fact that names a missing payment breaks a key when most tables are already replaced."""
+    warehouse, tables = wh.derby_warehouse(spark), publish_star(odd_star)
+    wh.replace_tables(warehouse, tables)
+    before = {n: _rows(warehouse.read(n)) for n in STAR_TABLES}
+    broken = tables | {"dim_pago": tables["dim_pago"].where("id_pago > 5"), "dim_cliente": tables["dim_cliente"].withColumn("ciudad", F.lit("x"))}
+    with pytest.raises(Exception, match="(?i)foreign key"):
+        wh.replace_tables(warehouse, broken)
+    assert {n: _rows(warehouse.read(n)) for n in STAR_TABLES} == before
+    wh.replace_tables(warehouse, tables)
+    assert {n: _rows(warehouse.read(n)) for n in STAR_TABLES} == before
 
 
 def test_empty_table_fails_naming_it(spark, odd_star):
@@ -126,9 +144,11 @@ def test_csv_round_trip_of_the_fact(spark, data_root):
 def test_file_warehouse_refresh_is_repeatable(spark, data_root, odd_star, tmp_path):
     target = str(tmp_path / "warehouse")
     first = _rows(wh.refresh_star_files(spark, f"{data_root}/odd", target))
-    tables1 = {n: _rows(spark.read.parquet(f"{target}/{n}")) for n in STAR_TABLES}
+    warehouse = VersionedTables(spark, target)
+    tables1 = {n: _rows(t) for n, t in warehouse.open(STAR_TABLES).items()}
     second = _rows(wh.refresh_star_files(spark, f"{data_root}/odd", target))
-    tables2 = {n: _rows(spark.read.parquet(f"{target}/{n}")) for n in STAR_TABLES}
+    tables2 = {n: _rows(t) for n, t in warehouse.open(STAR_TABLES).items()}
+    assert warehouse.current() == 2
     assert first == second and tables1 == tables2
     published = publish_star(odd_star)
     assert all(tables1[n] == _rows(published[n]) for n in STAR_TABLES)
@@ -163,3 +183,10 @@ def test_staging_keeps_empty_text_and_null_tokens(spark, odd_star, scratch):
     wh.write_csv(staged, f"{scratch}/dim_cliente")
     back = wh.read_staged_table(spark, scratch, "dim_cliente")
     assert {r[text] for r in back.collect()} == {"", "NA", None}
+
+
+def test_staged_rows_are_counted_as_they_were_written(spark, odd_star, scratch):
+    tables = publish_star(odd_star)
+    tables["dim_cliente"] = tables["dim_cliente"].limit(4).withColumn("ciudad", F.lit("One, two\\"))
+    counts = {r.table_name: r.row_count for r in wh.stage_star(spark, tables, scratch).collect()}
+    assert counts["dim_cliente"] == 4
