@@ -24,6 +24,23 @@ def test_ids_follow_order_whatever_the_partitioning(spark):
             assert _ids(df) == want
 
 
+def test_one_position_with_most_rows_is_spread(spark):
+    """One of 300 positions holds 6,000 of 7,200 rows; its ids are unchanged, and no task ranks more than a few."""
+    rows = spark.range(7200).selectExpr("if(id < 6000, 77, id % 300) AS p", "id AS k").repartition(5)
+    want = sorted((r.p, r.k) for r in rows.collect())
+    numbered = number_rows(rows, ["p", "k"], "rid", block_size=64)
+    assert _ids(numbered) == [(p, k, i + 1) for i, (p, k) in enumerate(want)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_rows(rows, ["p", "k"], "rid", block_size=64)
+        tasks = [r.n for r in numbered.groupBy(F.spark_partition_id()).agg(F.count("rid").alias("n"), F.max("rid")).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(tasks) == 8 and max(tasks) < 7200 / 4
+
+
 def test_file_positions_are_exact_and_stable(spark, data_root):
     orders = read_table(spark, f"{data_root}/odd", "shop_orders", position=True)
     first = [r["order_id"] for r in orders.orderBy("_pos").collect()]
