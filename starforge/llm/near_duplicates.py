@@ -100,6 +100,12 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "signature", "sketch"])
 
 
+def sign_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, signature, sketch) per row of ``docs`` (doc_id, text); null and empty texts are alike."""
+    return (docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+            .mapInArrow(_sign, "doc_id long, signature array<smallint>, sketch array<long>"))
+
+
 def _sketches(signatures: np.ndarray) -> np.ndarray:
     """The lowest bits of all coordinates, each number holding one bit of 64 of them."""
     planes = [np.packbits(signatures >> bit & 1, axis=1).view(np.int64) for bit in range(SKETCH_BITS)]
@@ -166,8 +172,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     ignored.
     """
     doubt = 3 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
-    signed = settle(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-                    .mapInArrow(_sign, "doc_id long, signature array<smallint>, sketch array<long>")
+    signed = settle(sign_texts(docs)
                     .select("*", F.xxhash64("signature").alias("key"), F.xxhash64(F.lit(1), "signature").alias("key2")))
     classes = settle(signed.where("doc_id is not null").groupBy("key", "key2")
                      .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))

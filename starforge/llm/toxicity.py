@@ -26,10 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import read_corpus_table, settle, text_or_empty
-from starforge.llm.near_duplicates import group_near_duplicates
+from starforge.llm.near_duplicates import BAND_ROWS, COORDINATES, SIMILARITY, sign_texts
 
 THRESHOLD = 0.3
 MAX_LABELLED = 20_000  # labelled texts to learn from
+SAMPLE_PARTS = 8  # partitions of these texts, which are few enough for so many tasks
 MAX_TERMS = 5_000
 STEMS = range(4, 9)  # lengths of word beginnings tried as terms
 LENGTH_OFFSET = 50  # words added to a text's length, so that one term in a short text isn't everything
@@ -132,18 +133,44 @@ def _surplus(part: Column, rest: Column, share: float) -> Column:
     return part * F.log(of_part / share) + F.when(rest > 0, rest * F.log((1 - of_part) / (1 - share))).otherwise(0)
 
 
+def _group_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group a bounded sample's near copies by their signatures, all in one task.
+
+    Texts that agree on a band of coordinates are compared with the first of them.
+    """
+    rows = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("signature", pa.list_(pa.int16())), ("sketch", pa.list_(pa.int64()))]))
+    signatures = rows["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    group = np.arange(len(signatures))
+    links = []
+    for at in range(0, COORDINATES, BAND_ROWS[0]):
+        band = np.ascontiguousarray(signatures[:, at:at + BAND_ROWS[0]]).view(np.int64).ravel()
+        _, first, member = np.unique(band, return_index=True, return_inverse=True)
+        near = np.flatnonzero((signatures == signatures[first[member]]).mean(1) >= SIMILARITY)
+        links.append(np.stack([near, first[member][near]]))
+    one, other = np.concatenate(links, axis=1)
+    while (group[one] != group[other]).any():
+        smaller = np.minimum(group[one], group[other])
+        np.minimum.at(group, one, smaller)
+        np.minimum.at(group, other, smaller)
+    yield pa.RecordBatch.from_arrays([rows["doc_id"].combine_chunks(), pa.array(group)], ["doc_id", "group_id"])
+
+
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learn from rows (text, toxic 0 or 1). Without both labels there, no term is learned.
+    """Learn from rows (text, toxic 0 or 1), a bounded sample. Without both labels there, no term is
+    learned; without any row, every text is taken for harmless.
 
     Copies would make chance words look telling, so near copies with the same label count once.
     """
     folded = F.arrow_udf(lambda texts: pa.array([fold(text.as_py()) for text in texts], pa.string()), "string")
-    given = settle(labelled.select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("toxic"))
-                   .withColumn("folded", folded("text")).withColumn("doc_id", F.xxhash64("folded")))
-    groups = group_near_duplicates(given.select("doc_id", F.col("folded").alias("text")))
-    rows = settle(given.join(groups, "doc_id").groupBy("group_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic"))
+    sample = settle(labelled.select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("toxic")).repartition(SAMPLE_PARTS))
+    given = settle(sample.withColumn("folded", folded("text")).withColumn("doc_id", F.xxhash64("folded")))
+    groups = sign_texts(given.select("doc_id", F.col("folded").alias("text"))).repartition(1).mapInArrow(_group_sample, "doc_id long, group_id long")
+    rows = settle(given.join(F.broadcast(groups.distinct()), "doc_id").groupBy("group_id", "toxic").agg(F.min("text").alias("text"))
+                  .select("text", "toxic").coalesce(SAMPLE_PARTS))
     counts = dict(rows.groupBy("toxic").count().collect())
     clean, toxic = counts.get(0, 0), counts.get(1, 0)
+    if not clean and not toxic:
+        return Lexicon({})
     if not clean or not toxic:
         return Lexicon({}, curve=(math.log((toxic + 0.5) / (clean + 0.5)), 0.0))
     share = toxic / (clean + toxic)
