@@ -125,18 +125,20 @@ def draw_mix(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` in training order, once for each time that the mix draws them.
 
     ``mix_taken`` counts the words of this draw, ``mix_passes`` all draws of the document, and
-    ``mix_position`` is the progress at which this draw is due.
+    ``mix_position`` is the progress at which this draw is due; columns of these names are replaced.
+    Rows without words are never drawn. Rows that repeat doc_id, source and size are all drawn as the
+    first of them is, so a source made up of such rows can miss its target.
     """
     plan = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id", "source", "size"])
-    sized = docs.withColumn("_size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
-    same = (F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("d.source").eqNullSafe(F.col("p.source"))
-            & (F.col("d._size") == F.col("p.size")))
-    return (sized.alias("d").join(plan.alias("p"), same)
-            .select(*(F.col(f"d.`{c}`") for c in docs.columns), F.col("p.taken").alias("_taken"), F.col("p.size").alias("_size"),
-                    F.col("p.passes").alias("mix_passes"), F.posexplode("p.positions").alias("_pass", "mix_position"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns), F.least("_size", F.col("_taken") - F.col("_pass") * F.col("_size")).alias("mix_taken"),
-                    "mix_passes", "mix_position")
-            .orderBy("mix_position", "source", "doc_id"))
+    kept = [c for c in docs.columns if c not in ("mix_taken", "mix_passes", "mix_position")]
+    sized = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc"), F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("words"))
+    same = (F.col("doc.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("doc.source").eqNullSafe(F.col("p.source"))
+            & (F.col("words") == F.col("p.size")))
+    return (sized.join(plan.alias("p"), same)
+            .select("doc", "words", "taken", "passes", F.posexplode("positions").alias("nth", "due"))
+            .orderBy("due", "doc.source", "doc.doc_id")
+            .select("doc.*", F.least("words", F.col("taken") - F.col("nth") * F.col("words")).alias("mix_taken"),
+                    F.col("passes").alias("mix_passes"), F.col("due").alias("mix_position")))
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:

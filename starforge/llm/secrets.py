@@ -77,8 +77,8 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_O
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the sure patterns; ``base_sha256`` hashes their
     spans and ``spans`` lists all spans, each as kind:start:end in code points, by start.
-    ``n_live`` counts the spans whose value at most ``max_owners`` owners hold and ``live_values``
-    has those values.
+    ``n_live`` counts the spans whose value at most ``max_owners`` owners hold and ``live``
+    has their places and values.
 
     Null and empty texts have no secrets. A null owner is an owner of its own. Rows that repeat a
     doc_id and text each get the same result. Other columns are ignored.
@@ -94,30 +94,41 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_O
     per_doc = (judged.where(base | live).groupBy("doc_id", "text_key").agg(
         *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         joined(F.collect_list(F.when(base, span))).alias("base"), joined(F.collect_list(span)).alias("spans"),
-        F.count_if(live).alias("n_live"), F.collect_set(F.when(live, F.col("value"))).alias("live_values")))
+        F.count_if(live).alias("n_live"), F.collect_set(F.when(live, F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), "value"))).alias("live")))
     counts = ["n_assign", "n_access", "n_hex"]
     rows = keyed.select("doc_id", "text_key").alias("d")
     return (rows.join(per_doc.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.text_key") == F.col("s.text_key")), "left")
             .select("d.doc_id", *(F.coalesce(n, F.lit(0)).alias(n) for n in counts),
                     F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
                     F.coalesce("n_live", F.lit(0)).alias("n_live"),
-                    F.coalesce("live_values", F.array().cast("array<string>")).alias("live_values"), "d.text_key"))
+                    F.coalesce("live", F.array().cast("array<struct<start: int, end: int, value: string>>")).alias("live"), "d.text_key"))
+
+
+def _masked(text: Column, live: Column) -> Column:
+    """``text`` with the value in each live span replaced; the same letters elsewhere stay."""
+    def mask(done: Column, span: Column) -> Column:
+        inside = F.substring(text, F.greatest(span["start"], done["at"]) + 1, F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], done["at"])))
+        # Of a span that an earlier one overlaps, all that is left goes.
+        hidden = F.when(span["start"] >= done["at"], F.replace(inside, span["value"], F.lit(MASK))).when(span["end"] > done["at"], F.lit(MASK)).otherwise("")
+        between = F.substring(text, done["at"] + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
+        return F.struct(F.concat(done["text"], between, hidden).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    return F.aggregate(F.array_sort(live), F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), mask,
+                       lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
 def mask_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
-    """``docs`` with every live secret's value replaced by ``MASK``; all rows and columns stay.
+    """``docs`` with the value of every live secret replaced by ``MASK``; all rows and columns stay.
 
-    Longer values go first, so that one inside another leaves nothing behind.
+    Null and empty texts stay as they are, and rows that repeat a doc_id and text are masked alike.
     """
-    found = (scan_secrets(docs, owner).where("n_live > 0").select("doc_id", "text_key", "live_values")
+    found = (scan_secrets(docs, owner).where("n_live > 0").select("doc_id", "text_key", "live")
              .dropDuplicates(["doc_id", "text_key"]).alias("s"))
-    longest = F.reverse(F.array_sort(F.transform("s.live_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    masked = F.aggregate(longest, F.col("d.text"), lambda text, v: F.replace(text, v["v"], F.lit(MASK)))
     same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("s.text_key"))
     return (docs.alias("d").join(found, same, "left")
-            .select(*(F.when(F.col("s.doc_id").isNotNull() | F.col("s.live_values").isNotNull(), masked)
+            .select(*(F.when(F.col("s.live").isNotNull(), _masked(F.col("d.text"), F.col("s.live")))
                       .otherwise(F.col("d.text")).alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns)))
 
 
 def scan_secrets_job(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_secrets(read_corpus_table(spark, folder, "documents")).drop("live_values", "text_key")
+    return scan_secrets(read_corpus_table(spark, folder, "documents")).drop("live", "text_key")
