@@ -7,6 +7,7 @@ the last one returns the plan of the mix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.llm import decontamination, mixing, near_duplicates, secrets, toxicity
 from starforge.llm.corpus import read_corpus_table
@@ -16,8 +17,8 @@ from starforge.session import fresh_subfolder
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learns from the labelled texts of the raw documents, then keeps what scores below the threshold."""
     labelled = toxicity.labelled_sample(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"))
-    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(labelled))
-    return scored.where("predicted = 0").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")  # so that no column of the documents is replaced by a score
+    return toxicity.score_toxicity(whole, toxicity.learn_lexicon(labelled)).where("predicted = 0").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
