@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.llm.corpus import read_corpus_table
 from starforge.llm.hashing import WORD_BASE, Rolling, hashed_words
-from starforge.llm.repeats import Anchors, Stretch, pick_anchors, remove_repeats
+from starforge.llm.repeats import OFTEN, Anchors, Stretch, pick_anchors, remove_repeats
 
 WINDOW = 20
 GRAM = 8
@@ -31,7 +31,7 @@ def _anchors(texts: pa.Array) -> Iterator[Anchors]:
         if not len(windows):
             continue
         at = np.arange(len(words.hashes) - GRAM + 1)
-        begins, anchors = pick_anchors(Rolling(words.hashes, WORD_BASE).hash(at, at + GRAM), windows, WINDOW - GRAM + 1)
+        begins, anchors = pick_anchors(Rolling(words.hashes, WORD_BASE).hash(at, at + GRAM), windows, WINDOW - GRAM + 1, join_equal=False)
         first, last = windows[begins], windows[np.append(begins[1:], len(windows)) - 1]
         start_of_text = (np.cumsum(words.counts) - words.counts)[words.text[first]]
         yield Anchors(words.first + words.text[first], first - start_of_text, last - start_of_text, anchors)
@@ -85,17 +85,17 @@ def _finish(text: bytes, ranges: list[tuple[int, int | None]]) -> tuple[int, int
     return len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()
 
 
-def remove_phrases(docs: DataFrame) -> DataFrame:
+def remove_phrases(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its words, how many go, and a hash of those that stay.
 
     ``kept_sha256`` is over the remaining words, joined by one space. Null and empty texts have no
     words. A null doc_id comes before all others. Of rows that share a doc_id, one counts as the
     earlier by its text; rows that repeat both are one document and get the same result. Other
-    columns are ignored.
+    columns are ignored. ``often`` only decides how the work is spread (see ``remove_repeats``).
     """
     return remove_repeats(docs, WINDOW, _anchors, _cut, locate, True, _finish,
                           {"n_words": pa.int64(), "n_removed": pa.int64(), "kept_sha256": pa.string()},
-                          "n_words long, n_removed long, kept_sha256 string")
+                          "n_words long, n_removed long, kept_sha256 string", often)
 
 
 def remove_phrases_job(spark: SparkSession, folder: str) -> DataFrame:

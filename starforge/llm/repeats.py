@@ -3,29 +3,34 @@
 Both operators that remove repeats look at every window of fixed length (20 words or 50 bytes).
 Each window picks the smallest hash among the short grams inside it as its anchor. Equal windows
 pick equal anchors, and neighbouring windows mostly share one, so anchors are few. Only anchors
-that occur more than once can lead to a repeat. The stretches of text around those, and nothing
-else, are shuffled to shards by anchor; a shard then holds every copy of each of its windows.
-
-Copies of whole texts are settled by their hash. Other texts travel compressed. Of equal stretches in one batch only the first goes to the shard; the
-others are settled at once, so a passage that very many documents share does not pile up there.
+that occur more than once can lead to a repeat.
+
+Equal texts are brought down to one first, and the texts are dealt into blocks of bounded size. A
+block sends each of its anchors once, as 32 bits, and learns which of them recur anywhere. It then
+cuts out the stretches of text around those, and only these are shuffled, to shards by anchor; a
+shard holds every copy of each of its windows. Of equal stretches in one block only the first goes
+to the shard; the others are settled at once. An anchor that occurs very often would overfill its
+shard, so its stretches are cut into single windows, which spread over all shards by their content.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import text_or_empty
 from starforge.llm.hashing import U64
 
-SHARD_BYTES = 4 << 20  # bytes of all texts for which there is one shard
-RUN_BITS = 8  # for the number of windows in a run less one; above them stands the run's first window
+BLOCK_BYTES = 4 << 20  # bytes of all texts for which there is one block, one bucket of anchors and one shard
+OFTEN = 10_000  # an anchor that occurs more often than this has its windows spread over all shards
+TEXT_BITS = 32  # for a text's number within its block; above them stands the block
 NO_ID = -(1 << 63)  # stands for a null doc_id
 RANGE = "id long, text_key long, start int, end int"
 RANGE_TYPES = {"id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()}
@@ -49,11 +54,13 @@ class Stretch(NamedTuple):
     content: bytes
 
 
-def pick_anchors(grams: np.ndarray, windows: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+def pick_anchors(grams: np.ndarray, windows: np.ndarray, span: int, join_equal: bool) -> tuple[np.ndarray, np.ndarray]:
     """Where in ``windows`` each run of windows with one anchor begins, and the anchors' hashes.
 
     ``grams`` has the hash of the gram that starts at each place; a window that starts at i holds
-    the grams from i to i + span - 1. Of equal hashes the leftmost counts.
+    the grams from i to i + span - 1. Of equal hashes the leftmost counts. With ``join_equal``,
+    neighbouring runs whose anchors have the same hash are one, as in a text that repeats one letter;
+    such a run may hold equal windows.
     """
     ranked = grams & U64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=U64)
     width = 1
@@ -63,18 +70,35 @@ def pick_anchors(grams: np.ndarray, windows: np.ndarray, span: int) -> tuple[np.
     if width < span:
         ranked = np.minimum(ranked[:width - span], ranked[span - width:])
     chosen = (ranked[windows] & U64(0xFFFFFFFF)).astype(np.int64)
-    begins = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (windows[1:] != windows[:-1] + 1)])) if len(windows) else windows
-    return begins, grams[chosen[begins]]
+    anchors = grams[chosen]
+    told_by = anchors if join_equal else chosen
+    begins = np.flatnonzero(np.concatenate([[True], (told_by[1:] != told_by[:-1]) | (windows[1:] != windows[:-1] + 1)])) if len(windows) else windows
+    return begins, anchors[begins]
+
 
+def _table(columns: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * len(columns), columns.values())], list(columns))
 
-def _batch(columns: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * len(columns), columns.values())], list(columns))
+
+def _joined(runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Ranges (text, start, end) with those that touch made one."""
+    text = begin = end = None
+    for number, start, stop in sorted(runs):
+        if number == text and start <= end:
+            end = max(end, stop)
+            continue
+        if text is not None:
+            yield text, begin, end
+        text, begin, end = number, start, stop
+    if text is not None:
+        yield text, begin, end
 
 
 def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], Iterator[Anchors]],
                    cut: Callable[[bytes], Callable[[int, int], bytes]],
                    compare: Callable[[list[Stretch]], Iterator[tuple[int, int, int, int]]], within_text: bool,
-                   finish: Callable[[bytes, list[tuple[int, int | None]]], tuple], columns: dict[str, pa.DataType], schema: str) -> DataFrame:
+                   finish: Callable[[bytes, list[tuple[int, int | None]]], tuple], columns: dict[str, pa.DataType], schema: str,
+                   often: int = OFTEN) -> DataFrame:
     """Find the repeated ranges of each text and pass them to ``finish``, which makes the result.
 
     ``cut(text)(start, end)`` gives the content of a stretch. ``compare`` gets a shard's
@@ -82,49 +106,95 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
     or with ``within_text`` also an earlier place's, content. ``finish`` gets a text and its ranges;
     one without an end covers the text, if it has a window at all.
 
-    Of documents with the same text, which a 64-bit hash tells, only the first is looked into: all
-    windows of the others start there.
+    Of documents with the same text, which a 128-bit hash tells, only the first is looked into: all
+    windows of the others start there. The windows of an anchor that occurs more than ``often`` times
+    are compared one by one, spread over all shards; this changes no result.
     """
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), text_or_empty().alias("text")) \
-                .select("id", F.xxhash64("text").alias("text_key"), "text")
-    shards = 1 + (keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
-
-    def anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["text_key"].to_numpy()
-            for found in anchors(batch["text"]):
-                runs = found.first << RUN_BITS | found.last - found.first
-                yield pa.RecordBatch.from_arrays([pa.array(keys[found.text]), pa.array(runs), pa.array(found.anchor.view(np.int64))],
-                                                 ["text_key", "run", "anchor"])
+                .select("id", F.unhex(F.md5("text")).alias("digest"), "text")
+    blocks = 1 + (keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             packed = [packer.compress(text.as_buffer()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_key"], pa.array(packed, pa.binary())], ["id", "text_key", "packed"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array(packed, pa.binary())], ["id", "digest", "packed"])
+
+    def opened(texts: pa.Table) -> tuple[pa.Table, list[bytes]]:
+        """A block's rows in the order that numbers its texts, and the texts."""
+        texts = texts.sort_by("digest")
+        unpacker = zstandard.ZstdDecompressor()
+        return texts, [unpacker.decompress(packed) for packed in texts["packed"].to_pylist()]
+
+    def runs_of(texts: list[bytes]) -> Anchors:
+        found = list(anchors(pa.array(texts, pa.large_string())))
+        return Anchors(*map(np.concatenate, zip(*found))) if found else Anchors(*[np.empty(0, np.int64)] * 3, np.empty(0, U64))
+
+    def bucketed(hashes: np.ndarray) -> np.ndarray:
+        """The bucket in the upper half, and what tells anchors apart there in the lower."""
+        return (hashes >> U64(32)) % U64(blocks) << U64(32) | hashes & U64(0xFFFFFFFF)
+
+    def sketch(texts: pa.Table) -> pa.Table:
+        runs = runs_of(opened(texts)[1])
+        marks = bucketed(runs.anchor)
+        if not within_text:  # an anchor counts once for each text
+            order = np.lexsort((runs.text, marks))
+            marks, text = marks[order], runs.text[order]
+            marks = marks[np.flatnonzero((np.diff(marks, prepend=U64(0)) != 0) | (np.diff(text, prepend=-1) != 0))]
+        marks, counts = np.unique(marks, return_counts=True)
+        buckets, begins = np.unique(marks >> U64(32), return_index=True)
+        ends = np.append(begins[1:], len(marks))
+        low, counts = marks.astype(np.uint32), np.minimum(counts, 0xFFFF).astype(np.uint16)
+        block = texts["block"][0].as_py()
+        return _table({"bucket": pa.int64(), "block": pa.int64(), "marks": pa.binary(), "counts": pa.binary()},
+                      [(int(b), block, low[i:j].tobytes(), counts[i:j].tobytes()) for b, i, j in zip(buckets, begins, ends)])
+
+    def recurring(sketches: pa.Table) -> pa.Table:
+        marks = [np.frombuffer(m, np.uint32) for m in sketches["marks"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(c, np.uint16) for c in sketches["counts"].to_pylist()])
+        _, number = np.unique(np.concatenate(marks), return_inverse=True)
+        totals = np.bincount(number, counts)[number]
+        rows, at = [], 0
+        for bucket, block, own in zip(sketches["bucket"].to_pylist(), sketches["block"].to_pylist(), marks):
+            total = totals[at:at + len(own)]
+            at += len(own)
+            if (total > 1).any():
+                rows.append((block, bucket, own[total > 1].tobytes(), own[total > often].tobytes()))
+        return _table({"block": pa.int64(), "bucket": pa.int64(), "marks": pa.binary(), "frequent": pa.binary()}, rows)
 
-    unpack = lambda packed: zstandard.ZstdDecompressor().decompress(packed)
     later = lambda place, first: place > first if within_text else place[0] > first[0]
     piece_types = {"shard": pa.int64(), **RANGE_TYPES, "content": pa.binary()}
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_content: dict[bytes, list[tuple]] = {}
-            for id_, first_id, key, packed, runs in zip(*(batch[c].to_pylist() for c in ("id", "first_id", "text_key", "packed", "runs"))):
-                if not runs or id_ != first_id:  # filtering before would change the join and with it the shuffle
-                    continue
-                content_of = cut(unpack(packed))
-                for run in runs:
-                    start = run["run"] >> RUN_BITS
-                    end = start + (run["run"] & (1 << RUN_BITS) - 1) + window
-                    by_content.setdefault(content_of(start, end), []).append((id_, key, start, end, run["anchor"]))
-            rows = []
-            for content, places in by_content.items():
-                first = min(places)[:3]
-                for id_, key, start, end, hashed in places:
-                    settled = later((id_, key, start), first)
-                    rows.append(((key if settled else hashed) % shards, id_, key, start, end, None if settled else content))
-            yield _batch(piece_types, rows)
+    def pieces(texts: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(found) or not len(texts):
+            return _table(piece_types, [])
+        rows, contents = opened(texts)
+        ids, base = rows["id"].to_pylist(), rows["block"][0].as_py() << TEXT_BITS
+        buckets = found["bucket"].to_pylist()
+        recurs, frequent = (np.concatenate([np.frombuffer(m, np.uint32).astype(U64) | U64(b << 32) for b, m in zip(buckets, found[c].to_pylist())])
+                            for c in ("marks", "frequent"))
+        runs = runs_of(contents)
+        marks = bucketed(runs.anchor)
+        chosen = np.flatnonzero(np.isin(marks, recurs))
+        by_content: dict[bytes, list[tuple]] = {}
+        number = content_of = None
+        for text, first, last, anchor, spread in zip(*(a[chosen].tolist() for a in runs), np.isin(marks[chosen], frequent).tolist()):
+            if text != number:
+                number, content_of = text, cut(contents[text])
+            for start, end in ((i, i + window) for i in range(first, last + 1)) if spread else ((first, last + window),):
+                content = content_of(start, end)
+                shard = zlib.crc32(content) if spread else anchor
+                by_content.setdefault(content, []).append((ids[text], text, start, end, shard % blocks))
+        settled, out = [], []
+        for content, places in by_content.items():
+            first = min(places)[:3]
+            for id_, text, start, end, shard in places:
+                if later((id_, text, start), first):
+                    settled.append((text, start, end))
+                else:
+                    out.append((shard, id_, base + text, start, end, content))
+        out += [((base + text) % blocks, ids[text], base + text, start, end, None) for text, start, end in _joined(settled)]
+        return _table(piece_types, out)
 
     def compare_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_: list[Stretch] = []
@@ -133,26 +203,29 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
             yield settled.select(list(RANGE_TYPES))
             rest = batch.filter(batch["content"].is_valid())
             open_ += map(Stretch, *(rest[c].to_pylist() for c in ("id", "text_key", "start", "content")))
-        yield _batch(RANGE_TYPES, list(compare(open_)))
-
-    def conclude(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for id_, first_id, packed, ranges in zip(*(batch[c].to_pylist() for c in ("id", "first_id", "packed", "ranges"))):
-                found = [(0, None)] if id_ > first_id else [(r["start"], r["end"]) for r in ranges or ()]
-                rows.append((None if id_ == NO_ID else id_, *finish(unpack(packed), found)))
-            yield _batch({"doc_id": pa.int64(), **columns}, rows)
-
-    # Both joins take the packed texts by text_key and keep all of them, so that Spark shuffles the texts once.
-    packed = keyed.mapInArrow(pack, "id long, text_key long, packed binary")
-    first_ids = keyed.groupBy("text_key").agg(F.min("id").alias("first_id"))
-    place = F.struct("text_key", "run") if within_text else F.col("text_key")
-    of_anchor = Window.partitionBy("anchor")
-    recurring = (keyed.mapInArrow(anchor, "text_key long, run long, anchor long")
-                 .withColumn("recurs", F.min(place).over(of_anchor) != F.max(place).over(of_anchor)).where("recurs")
-                 .groupBy("text_key").agg(F.collect_set(F.struct("run", "anchor")).alias("runs")))
-    ranges = (packed.join(first_ids.join(recurring, "text_key"), "text_key", "left").mapInArrow(pieces, f"shard long, {RANGE}, content binary")
+        yield from _table(RANGE_TYPES, list(compare(open_))).to_batches()
+
+    def conclude(texts: pa.Table, ranges: pa.Table) -> pa.Table:
+        rows, contents = opened(texts)
+        of_text: dict[int, list[tuple[int, int]]] = {}
+        for key, start, end in zip(*(ranges[c].to_pylist() for c in ("text_key", "start", "end"))):
+            of_text.setdefault(key & (1 << TEXT_BITS) - 1, []).append((start, end))
+        out = []
+        for number, (id_, last_id, digest, text) in enumerate(zip(*(rows[c].to_pylist() for c in ("id", "last_id", "digest")), contents)):
+            out.append((digest, id_, False, *finish(text, of_text.get(number, []))))
+            if last_id > id_:
+                out.append((digest, id_, True, *finish(text, [(0, None)])))
+        return _table({"digest": pa.binary(), "first_id": pa.int64(), "copy": pa.bool_(), **columns}, out)
+
+    # All three steps that read the texts take them by block, so that Spark shuffles them to blocks once.
+    texts = (keyed.mapInArrow(pack, "id long, digest binary, packed binary")
+             .groupBy("digest").agg(F.min("id").alias("id"), F.max("id").alias("last_id"), F.first("packed").alias("packed"))
+             .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))).groupBy("block")
+    found = (texts.applyInArrow(sketch, "bucket long, block long, marks binary, counts binary")
+             .groupBy("bucket").applyInArrow(recurring, "block long, bucket long, marks binary, frequent binary"))
+    ranges = (texts.cogroup(found.groupBy("block")).applyInArrow(pieces, f"shard long, {RANGE}, content binary")
               .groupBy("shard").applyInArrow(compare_shard, RANGE)
-              .groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    return (packed.join(first_ids.join(ranges, "text_key", "left"), "text_key", "left")
-            .mapInArrow(conclude, f"doc_id long, {schema}"))
+              .withColumn("block", F.shiftright("text_key", TEXT_BITS)))
+    results = texts.cogroup(ranges.groupBy("block")).applyInArrow(conclude, f"digest binary, first_id long, copy boolean, {schema}")
+    return (keyed.select("id", "digest").join(results, "digest").where(F.col("copy") == (F.col("id") > F.col("first_id")))
+            .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), *columns))

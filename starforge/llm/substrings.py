@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.llm.corpus import read_corpus_table
 from starforge.llm.hashing import BASE, U64, Rolling, chunks
-from starforge.llm.repeats import Anchors, Stretch, pick_anchors, remove_repeats
+from starforge.llm.repeats import OFTEN, Anchors, Stretch, pick_anchors, remove_repeats
 
 WINDOW = 50
 GRAM = 20
@@ -33,7 +33,7 @@ def _anchors(texts: pa.Array) -> Iterator[Anchors]:
         if not len(windows):
             continue
         at = np.arange(len(data) - GRAM + 1)
-        begins, anchors = pick_anchors(Rolling(data, BASE).hash(at, at + GRAM), windows, WINDOW - GRAM + 1)
+        begins, anchors = pick_anchors(Rolling(data, BASE).hash(at, at + GRAM), windows, WINDOW - GRAM + 1, join_equal=True)
         first, last = windows[begins], windows[np.append(begins[1:], len(windows)) - 1]
         start_of_text = offsets[text[first]]
         yield Anchors(first_text + text[first], first - start_of_text, last - start_of_text, anchors)
@@ -134,16 +134,17 @@ def _finish(text: bytes, ranges: list[tuple[int, int | None]]) -> tuple[int, int
     return len(text), len(text) - len(rest), spans, hashlib.sha256(rest).hexdigest()
 
 
-def remove_substrings(docs: DataFrame) -> DataFrame:
+def remove_substrings(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its UTF-8 bytes, how many go and in how many spans, and a
     hash of the bytes that stay.
 
     Null texts are empty. A null doc_id comes before all others. Rows that share a doc_id are one
     document and take nothing from each other. Other columns are ignored.
+    ``often`` only decides how the work is spread (see ``remove_repeats``).
     """
     return remove_repeats(docs, WINDOW, _anchors, _cut, locate, False, _finish,
                           {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()},
-                          "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+                          "n_bytes long, n_removed long, n_spans long, kept_sha256 string", often)
 
 
 def remove_substrings_job(spark: SparkSession, folder: str) -> DataFrame:
