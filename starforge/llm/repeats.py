@@ -163,7 +163,7 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
         return _table({"block": pa.int64(), "bucket": pa.int64(), "marks": pa.binary(), "frequent": pa.binary()}, rows)
 
     later = lambda place, first: place > first if within_text else place[0] > first[0]
-    piece_types = {"shard": pa.int64(), **RANGE_TYPES, "content": pa.binary()}
+    piece_types = {"shard": pa.int64(), **RANGE_TYPES, "anchor": pa.int64(), "content": pa.binary()}
 
     def pieces(texts: pa.Table, found: pa.Table) -> pa.Table:
         if not len(found) or not len(texts):
@@ -183,27 +183,36 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
                 number, content_of = text, cut(contents[text])
             for start, end in ((i, i + window) for i in range(first, last + 1)) if spread else ((first, last + window),):
                 content = content_of(start, end)
-                shard = zlib.crc32(content) if spread else anchor
-                by_content.setdefault(content, []).append((ids[text], text, start, end, shard % blocks))
+                by_content.setdefault(content, []).append((ids[text], text, start, end, zlib.crc32(content) if spread else anchor >> 1))
         settled, out = [], []
         for content, places in by_content.items():
             first = min(places)[:3]
-            for id_, text, start, end, shard in places:
+            for id_, text, start, end, anchor in places:
                 if later((id_, text, start), first):
                     settled.append((text, start, end))
                 else:
-                    out.append((shard, id_, base + text, start, end, content))
-        out += [((base + text) % blocks, ids[text], base + text, start, end, None) for text, start, end in _joined(settled)]
+                    out.append((anchor % blocks, id_, base + text, start, end, anchor, content))
+        out += [((base + text) % blocks, ids[text], base + text, start, end, None, None) for text, start, end in _joined(settled)]
         return _table(piece_types, out)
 
     def compare_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_: list[Stretch] = []
+        of_anchor: dict[int, dict[bytes, list[tuple[int, int, int, int]]]] = {}
         for batch in batches:
             settled = batch.filter(batch["content"].is_null())
             yield settled.select(list(RANGE_TYPES))
             rest = batch.filter(batch["content"].is_valid())
-            open_ += map(Stretch, *(rest[c].to_pylist() for c in ("id", "text_key", "start", "content")))
-        yield from _table(RANGE_TYPES, list(compare(open_))).to_batches()
+            for anchor, content, *place in zip(*(rest[c].to_pylist() for c in ("anchor", "content", *RANGE_TYPES))):
+                of_anchor.setdefault(anchor, {}).setdefault(content, []).append(tuple(place))
+        found, open_ = [], []
+        for contents in of_anchor.values():
+            if len(contents) > 1:
+                open_ += [Stretch(*place[:3], content) for content, places in contents.items() for place in places]
+                continue
+            for places in contents.values():  # all stretches are equal, which leaves nothing to compare
+                first = min(places)[:3]
+                found += [place for place in places if later(place[:3], first)]
+        found += compare(open_)
+        yield from _table(RANGE_TYPES, found).to_batches()
 
     def conclude(texts: pa.Table, ranges: pa.Table) -> pa.Table:
         rows, contents = opened(texts)
@@ -223,7 +232,7 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
              .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))).groupBy("block")
     found = (texts.applyInArrow(sketch, "bucket long, block long, marks binary, counts binary")
              .groupBy("bucket").applyInArrow(recurring, "block long, bucket long, marks binary, frequent binary"))
-    ranges = (texts.cogroup(found.groupBy("block")).applyInArrow(pieces, f"shard long, {RANGE}, content binary")
+    ranges = (texts.cogroup(found.groupBy("block")).applyInArrow(pieces, f"shard long, {RANGE}, anchor long, content binary")
               .groupBy("shard").applyInArrow(compare_shard, RANGE)
               .withColumn("block", F.shiftright("text_key", TEXT_BITS)))
     results = texts.cogroup(ranges.groupBy("block")).applyInArrow(conclude, f"digest binary, first_id long, copy boolean, {schema}")
