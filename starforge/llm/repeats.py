@@ -94,6 +94,21 @@ def _joined(runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
         yield text, begin, end
 
 
+def _copies(contents: pa.Array, ids: np.ndarray, texts: np.ndarray, starts: np.ndarray, within_text: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each different content, and which stretches repeat an equal one of an earlier document.
+
+    With ``within_text`` an earlier place in the same document counts too.
+    """
+    number = contents.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((starts, texts, ids, number))
+    first = order[np.diff(number[order], prepend=-1) != 0]  # the numbers run from 0 without gaps
+    if not within_text:
+        return number, ids > ids[first][number]
+    copies = np.ones(len(number), bool)
+    copies[first] = False
+    return number, copies
+
+
 def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], Iterator[Anchors]],
                    cut: Callable[[bytes], Callable[[int, int], bytes]],
                    compare: Callable[[list[Stretch]], Iterator[tuple[int, int, int, int]]], within_text: bool,
@@ -162,57 +177,57 @@ def remove_repeats(docs: DataFrame, window: int, anchors: Callable[[pa.Array], I
                 rows.append((block, bucket, own[total > 1].tobytes(), own[total > often].tobytes()))
         return _table({"block": pa.int64(), "bucket": pa.int64(), "marks": pa.binary(), "frequent": pa.binary()}, rows)
 
-    later = lambda place, first: place > first if within_text else place[0] > first[0]
     piece_types = {"shard": pa.int64(), **RANGE_TYPES, "anchor": pa.int64(), "content": pa.binary()}
 
     def pieces(texts: pa.Table, found: pa.Table) -> pa.Table:
         if not len(found) or not len(texts):
             return _table(piece_types, [])
         rows, contents = opened(texts)
-        ids, base = rows["id"].to_pylist(), rows["block"][0].as_py() << TEXT_BITS
+        ids, base = rows["id"].to_numpy(), rows["block"][0].as_py() << TEXT_BITS
         buckets = found["bucket"].to_pylist()
         recurs, frequent = (np.concatenate([np.frombuffer(m, np.uint32).astype(U64) | U64(b << 32) for b, m in zip(buckets, found[c].to_pylist())])
                             for c in ("marks", "frequent"))
         runs = runs_of(contents)
         marks = bucketed(runs.anchor)
         chosen = np.flatnonzero(np.isin(marks, recurs))
-        by_content: dict[bytes, list[tuple]] = {}
-        number = content_of = None
-        for text, first, last, anchor, spread in zip(*(a[chosen].tolist() for a in runs), np.isin(marks[chosen], frequent).tolist()):
-            if text != number:
-                number, content_of = text, cut(contents[text])
-            for start, end in ((i, i + window) for i in range(first, last + 1)) if spread else ((first, last + window),):
-                content = content_of(start, end)
-                by_content.setdefault(content, []).append((ids[text], text, start, end, zlib.crc32(content) if spread else anchor >> 1))
-        settled, out = [], []
-        for content, places in by_content.items():
-            first = min(places)[:3]
-            for id_, text, start, end, anchor in places:
-                if later((id_, text, start), first):
-                    settled.append((text, start, end))
-                else:
-                    out.append((anchor % blocks, id_, base + text, start, end, anchor, content))
-        out += [((base + text) % blocks, ids[text], base + text, start, end, None, None) for text, start, end in _joined(settled)]
-        return _table(piece_types, out)
+        spread = np.isin(marks[chosen], frequent)
+        text, start, last, anchor = (a[chosen] for a in (runs.text, runs.first, runs.last, (marks >> U64(1)).astype(np.int64)))
+        windows = np.where(spread, last - start + 1, 1)  # a spread run gives one stretch for each window
+        text, spread, anchor = (np.repeat(a, windows) for a in (text, spread, anchor))
+        start = np.repeat(start, windows) + np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+        end = np.where(spread, start, np.repeat(last, windows)) + window
+        content, number, content_of = [], None, None
+        for of_text, i, j in zip(text.tolist(), start.tolist(), end.tolist()):
+            if of_text != number:
+                number, content_of = of_text, cut(contents[of_text])
+            content.append(content_of(i, j))
+        for i in np.flatnonzero(spread).tolist():
+            anchor[i] = zlib.crc32(content[i])
+        content = pa.array(content, pa.large_binary())
+        _, copies = _copies(content, ids[text], text, start, within_text)
+        open_ = np.flatnonzero(~copies)
+        columns = anchor % blocks, ids[text], base + text, start.astype(np.int32), end.astype(np.int32), anchor
+        out = pa.table([*(pa.array(c[open_]) for c in columns), content.take(pa.array(open_))], list(piece_types)).cast(pa.schema(piece_types))
+        settled = _joined(list(zip(*(c[copies].tolist() for c in (text, start, end)))))
+        return pa.concat_tables([out, _table(piece_types, [((base + t) % blocks, int(ids[t]), base + t, i, j, None, None) for t, i, j in settled])])
 
     def compare_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_anchor: dict[int, dict[bytes, list[tuple[int, int, int, int]]]] = {}
+        unsettled = []
         for batch in batches:
-            settled = batch.filter(batch["content"].is_null())
-            yield settled.select(list(RANGE_TYPES))
-            rest = batch.filter(batch["content"].is_valid())
-            for anchor, content, *place in zip(*(rest[c].to_pylist() for c in ("anchor", "content", *RANGE_TYPES))):
-                of_anchor.setdefault(anchor, {}).setdefault(content, []).append(tuple(place))
-        found, open_ = [], []
-        for contents in of_anchor.values():
-            if len(contents) > 1:
-                open_ += [Stretch(*place[:3], content) for content, places in contents.items() for place in places]
-                continue
-            for places in contents.values():  # all stretches are equal, which leaves nothing to compare
-                first = min(places)[:3]
-                found += [place for place in places if later(place[:3], first)]
-        found += compare(open_)
-        yield from _table(RANGE_TYPES, found).to_batches()
+            yield batch.filter(batch["content"].is_null()).select(list(RANGE_TYPES))
+            unsettled.append(batch.filter(batch["content"].is_valid()))
+        shard = pa.Table.from_batches(unsettled)
+        if not len(shard):
+            return
+        content = shard["content"].cast(pa.large_binary()).combine_chunks()
+        number, copies = _copies(content, *(shard[c].to_numpy() for c in ("id", "text_key", "start")), within_text)
+        yield from shard.select(list(RANGE_TYPES)).filter(pa.array(copies)).to_batches()
+        # An anchor whose stretches are all equal leaves nothing to compare.
+        anchor = np.unique(shard["anchor"].to_numpy(), return_inverse=True)[1]
+        contents_of = np.bincount(anchor[np.unique(number, return_index=True)[1]], minlength=anchor.max() + 1)
+        rest = shard.filter(pa.array(~copies & (contents_of[anchor] > 1)))
+        found = compare([Stretch(*row) for row in zip(*(rest[c].to_pylist() for c in ("id", "text_key", "start", "content")))])
+        yield from _table(RANGE_TYPES, list(found)).to_batches()
 
     def conclude(texts: pa.Table, ranges: pa.Table) -> pa.Table:
         rows, contents = opened(texts)

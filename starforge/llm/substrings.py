@@ -1,10 +1,10 @@
 """Remove byte strings that an earlier document also holds, with suffix arrays.
 
 A byte goes if some string of ``WINDOW`` bytes around it also starts in a document of smaller id.
-Shards of possibly repeated stretches are sorted by a difference cover: the suffixes that start at
-two of every three places are named by their first three bytes and sorted by names, recursively
-while names repeat; the remaining suffixes are sorted by their first byte and the rank behind it,
-and merged in. Suffixes that share their first ``WINDOW`` bytes then stand next to each other.
+Shards of possibly repeated stretches are cut down to the windows whose hash recurs, and sorted by a
+difference cover: the suffixes that start at two of every three places are named by their first
+three bytes and sorted by names, recursively while names repeat; the remaining suffixes are sorted
+by their first byte and the rank behind it, and merged in. Suffixes that share their first ``WINDOW`` bytes then stand next to each other.
 """
 
 from __future__ import annotations
@@ -82,6 +82,28 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _recurring_parts(contents: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    """The parts (number, start, end) of different contents whose windows may occur twice, told by hash.
+
+    Most stretches share only the string around their anchor, so that little is left to sort.
+    """
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    lengths = np.array([len(c) for c in contents])
+    starts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(contents)), lengths)
+    windows = np.flatnonzero(owner[WINDOW - 1:] == owner[:len(owner) - WINDOW + 1])
+    hashes = Rolling(data, BASE).hash(windows, windows + WINDOW)
+    order = np.argsort(hashes)
+    equal = np.flatnonzero(np.diff(hashes[order]) == 0)
+    windows = np.unique(windows[order[np.concatenate([equal, equal + 1])]])
+    if not len(windows):
+        return
+    breaks = np.flatnonzero(np.diff(windows) > 1)
+    begins, ends = windows[np.append(0, breaks + 1)], windows[np.append(breaks, len(windows) - 1)] + WINDOW
+    number = owner[begins]
+    yield from zip(number.tolist(), (begins - starts[number]).tolist(), (ends - starts[number]).tolist())
+
+
 def locate(stretches: list[Stretch]) -> Iterator[tuple[int, int, int, int]]:
     """The strings of the stretches that a document of smaller id also holds, runs of them joined."""
     by_content: dict[bytes, list[Stretch]] = {}
@@ -94,27 +116,31 @@ def locate(stretches: list[Stretch]) -> Iterator[tuple[int, int, int, int]]:
     if len(by_content) < 2:
         return
     contents = list(by_content)
-    lengths = np.array([len(c) for c in contents])
-    data = np.frombuffer(b"".join(c + b"\0" * 8 for c in contents), np.uint8)  # room for reading 8 bytes at any place
+    parts = list(_recurring_parts(contents))
+    if not parts:
+        return
+    lengths = np.array([end - begin for _, begin, end in parts])
+    data = np.frombuffer(b"".join(contents[c][i:j] + b"\0" * 8 for c, i, j in parts), np.uint8)  # room for reading 8 bytes at any place
     starts = np.cumsum(lengths + 8) - lengths - 8
-    owner = np.repeat(np.arange(len(contents)), lengths + 8)
+    owner = np.repeat(np.arange(len(parts)), lengths + 8)
     array = suffix_array(data.astype(np.int64) + 1)
     array = array[array - starts[owner[array]] <= (lengths - WINDOW)[owner[array]]]
     same = np.arange(1, len(array))
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    words = np.ndarray(len(data) - 7, U64, data, strides=(1,))  # the 8 bytes from each place on
     for depth in (*range(0, WINDOW - 8, 8), WINDOW - 8):
-        same = same[(words[array[same] + depth] == words[array[same - 1] + depth]).all(1)]
+        same = same[words[array[same] + depth] == words[array[same - 1] + depth]]
     group = np.ones(len(array), np.int64)
     group[same] = 0
     group = np.cumsum(group) - 1
-    ids = np.array([by_content[c][0].id for c in contents])[owner[array]]
+    ids = np.array([by_content[contents[c]][0].id for c, *_ in parts])[owner[array]]
     smallest = np.minimum.reduceat(ids, np.flatnonzero(np.diff(group, prepend=-1))) if len(ids) else ids
     repeated = np.sort(array[ids > smallest[group]])
     if not len(repeated):
         return
     breaks = np.flatnonzero(np.diff(repeated) > 1)
     for begin, end in zip(repeated[np.append(0, breaks + 1)].tolist(), repeated[np.append(breaks, len(repeated) - 1)].tolist()):
-        offset = int(starts[number := owner[begin]])
+        number, first, _ = parts[part := owner[begin]]
+        offset = int(starts[part]) - first
         for place in by_content[contents[number]]:
             yield place.id, place.text_key, place.start + begin - offset, place.start + end - offset + WINDOW
 
