@@ -125,7 +125,7 @@ def with_csv_position(df: DataFrame) -> DataFrame:
     order, and ``monotonically_increasing_id`` taken at the scan counts them without
     gaps. A row's position is therefore the rows of earlier (file, block) pairs plus
     its distance from the block's first id. Per-block counts form a small table (one
-    row per block). The ids are taken before any filter, and the
+    row per block), which is broadcast so that the rows themselves stay in place. The ids are taken before any filter, and the
     scan's split of files into tasks is fixed by the file listing, so a rerun or a
     recomputed task gives the same positions.
     """
@@ -139,7 +139,7 @@ def with_csv_position(df: DataFrame) -> DataFrame:
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     from starforge.sources.raw import POSITION
 
-    return (scanned.join(offsets, ["_file", "_block"])
+    return (scanned.join(F.broadcast(offsets), ["_file", "_block"])
             .withColumn(POSITION, F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1))
             .drop("_file", "_block", "_mid", "_first", "_offset"))
 

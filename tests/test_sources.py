@@ -5,7 +5,8 @@ import shutil
 import pytest
 
 from starforge.plans import profiling
-from starforge.sources.raw import RAW_TABLES, MissingTableError
+from starforge.sources.csv import read_raw_csv_table
+from starforge.sources.raw import RAW_TABLES, MissingTableError, read_table
 
 
 def test_missing_table_fails_naming_it(spark, data_root, tmp_path):
@@ -58,3 +59,21 @@ def test_refresh_needs_all_nine_tables(spark, data_root, tmp_path):
             shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     with pytest.raises(MissingTableError, match="'sellers'"):
         count_raw_tables(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_positions_follow_the_files_without_moving_rows(spark, tmp_path, kind):
+    folder = str(tmp_path / f"sellers.{kind}")
+    for part in range(3):
+        rows = spark.range(part * 10, part * 10 + 10, 1, 1).selectExpr("cast(id as string) seller_id", "1 seller_zip_code_prefix", "'a' seller_city", "'b' seller_state")
+        getattr(rows.write.mode("append").option("header", "true"), kind)(f"{folder}/part={part}")
+    read = read_table if kind == "parquet" else read_raw_csv_table
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
+    try:
+        table = read(spark, str(tmp_path), "sellers", position=True)
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.seller_id: r._pos for r in table.collect()} == {str(i): i + 1 for i in range(30)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
