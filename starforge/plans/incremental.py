@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starforge.functions.text import clean_city, clean_state
 from starforge.operators.ids import number_rows
 from starforge.plans.star import FACT_ORDER, sales_lines
+from starforge.session import fresh_subfolder
 from starforge.sources.raw import POSITION
 
 CUSTOMER_DIM_SCHEMA = "id_cliente bigint, customer_id string, nombre string, ciudad string, estado string"
@@ -103,6 +104,7 @@ def append_fact(existing_fact: DataFrame, raw: dict[str, DataFrame], dims: dict[
     this increment. New rows are the order-item pairs with at least one new side, with
     the same lookups as the full build against the given dimensions, and ids that
     continue after the largest existing ``id_venta`` in the full build's row order.
+    The new rows are kept below the shared folder, since the result reads them.
     """
     fresh_o = new_orders.select(POSITION)
     fresh_i = new_items.select(POSITION)
@@ -113,7 +115,11 @@ def append_fact(existing_fact: DataFrame, raw: dict[str, DataFrame], dims: dict[
     with_new_orders = sales_lines(dict(raw, shop_orders=orders.join(fresh_o, POSITION, "left_semi")), dims)
     with_new_items = sales_lines(dict(raw, shop_orders=orders.join(fresh_o, POSITION, "left_anti"),
                                       order_items=items.join(fresh_i, POSITION, "left_semi")), dims)
-    new_lines = with_new_orders.unionByName(with_new_items)
+    # Numbering reads its input several times; from a file that doesn't repeat the joins.
+    spark = existing_fact.sparkSession
+    written = fresh_subfolder(spark, "new-fact-lines")
+    with_new_orders.unionByName(with_new_items).write.parquet(written)
+    new_lines = spark.read.parquet(written)
     start = existing_fact.select(F.coalesce(F.max("id_venta"), F.lit(0))).scalar()
     numbered = number_rows(new_lines, list(FACT_ORDER), "_n")
     return numbered.withColumn("id_venta", F.col("_n") + start).drop("_n", "_o", "_i", "_cz")
