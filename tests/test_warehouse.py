@@ -190,3 +190,37 @@ def test_staged_rows_are_counted_as_they_were_written(spark, odd_star, scratch):
     tables["dim_cliente"] = tables["dim_cliente"].limit(4).withColumn("ciudad", F.lit("One, two\\"))
     counts = {r.table_name: r.row_count for r in wh.stage_star(spark, tables, scratch).collect()}
     assert counts["dim_cliente"] == 4
+
+
+def test_geolocation_is_scanned_once_for_the_location_dimension(spark, scratch):
+    from starforge.plans.materialize import materialize_star
+    from starforge.plans.star import build_dimension
+
+    # Made-up rows: a repeated one, a prefix without any city, one whose first city is missing, and no prefix.
+    rows = [(2, 3, "b", "sp"), (1, 9, None, None), (3, 2, None, "rj"), (4, 2, "c", "sp"), (5, None, "d", "mg"), (6, 3, "b", "sp")]
+    geolocation = spark.createDataFrame(
+        [(zip_code, 1.0, 2.0, city, state, position) for position, zip_code, city, state in rows],
+        "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double, "
+        "geolocation_city string, geolocation_state string, _pos bigint")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    raw = {name: spark.createDataFrame([], schema) for name, schema in {
+        "customers": "customer_id string, customer_unique_id string, customer_zip_code_prefix int, customer_city string, "
+                     "customer_state string, _pos bigint",
+        "shop_orders": "order_id string, customer_id string, order_purchase_timestamp string, "
+                       "order_delivered_customer_date string, _pos bigint",
+        "order_items": "order_id string, product_id string, price double, freight_value double, _pos bigint",
+        "order_payments": "order_id string, payment_sequential int, payment_type string, payment_installments int, _pos bigint",
+        "products": "product_id string, product_category_name string, product_weight_g double, _pos bigint",
+        "product_category_name_translation": "product_category_name string, product_category_name_english string",
+    }.items()}
+    star = materialize_star(spark, raw | {"geolocation": geolocation.mapInArrow(counted, geolocation.schema)}, scratch)
+    assert scanned.value == len(rows)
+    found = [tuple(row) for row in star["dim_ubicacion"].orderBy("id_ubicacion").collect()]
+    assert found == [(1, "C", "RJ", "Brasil", 2), (2, "B", "SP", "Brasil", 3), (3, None, None, "Brasil", 9)]
+    assert found == [tuple(row) for row in build_dimension({"geolocation": geolocation}, "dim_ubicacion").orderBy("id_ubicacion").collect()]
