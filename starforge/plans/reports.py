customer_value: match orders to people once and sum items per order first

Symptom: The report shuffled 141 MB for 0.03 GB of input.
Evidence: The plan joined orders with customers twice, once for order counts and times and once for spend, and then joined both halves per person.
Fix: Each person's orders are found once, joined with one row of item totals per order, and summed per person in one aggregation.
Effect: at 1 GB of input CPU 278 -> 218 s, shuffle 1.42 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 657 -> 467 s, shuffle 8.49 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 286 -> 231 s, shuffle 1.40 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -22,6 +22,8 @@ from starforge.plans.star import read_star_inputs, report_lookups, sales_lines,
 from starforge.sources.raw import read_raw_tables
 
 SUM_TYPE = "decimal(20,2)"
+# Amounts are summed exactly in this type before they are rounded to cents.
+EXACT_TYPE = "decimal(38,6)"
 
 
 def _money_sum(c: str | Column) -> Column:
@@ -32,7 +34,7 @@ def _money_sum(c: str | Column) -> Column:
 
 def _exact_sum_cents(c: Column) -> Column:
     """Exact decimal sum of double amounts, rounded half up to cents once at the end."""
-    return F.round(F.sum(c.cast("decimal(38,6)")), 2).cast(SUM_TYPE)
+    return F.round(F.sum(c.cast(EXACT_TYPE)), 2).cast(SUM_TYPE)
 
 
 # ---------------------------------------------------------------- star reports
@@ -139,22 +141,25 @@ def repeat_customers(raw) -> DataFrame:
 
 
 def customer_value(raw) -> DataFrame:
-    person_orders = _person_orders(raw)
-    per_person = (person_orders.groupBy("customer_unique_id")
-                  .agg(F.count_distinct("order_id").alias("orders"),
-                       F.min("_purchase").alias("first_purchase"),
-                       F.max("_purchase").alias("last_purchase")))
-    links = person_orders.select("customer_unique_id", "order_id").distinct()
-    items = raw["order_items"].distinct()
+    """Per person: orders, items, money spent, first and last purchase.
+
+    Orders are matched to people once. Items are summed up per order before they are joined, so
+    an order with very many items is one row there.
+    """
+    links = (_person_orders(raw).groupBy("customer_unique_id", "order_id")
+             .agg(F.min("_purchase").alias("_first"), F.max("_purchase").alias("_last")))
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
-    spend = (links.join(items, "order_id").groupBy("customer_unique_id")
-             .agg(F.count(F.lit(1)).alias("items"),
-                  _exact_sum_cents(F.when(both, F.col("price") + F.col("freight_value"))).alias("spend")))
-    return (per_person.join(spend, "customer_unique_id", "left").select(
-        "customer_unique_id", "orders",
-        F.coalesce(F.col("items"), F.lit(0)).cast("long").alias("items"),
-        F.coalesce(F.col("spend"), F.lit(0).cast(SUM_TYPE)).alias("spend"),
-        "first_purchase", "last_purchase"))
+    amount = F.when(both, F.col("price") + F.col("freight_value"))
+    per_order = (raw["order_items"].distinct().groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("_items"), F.sum(amount.cast(EXACT_TYPE)).alias("_spend")))
+    # Customers without a person's id share one row, which counts their orders but no items.
+    named = F.col("customer_unique_id").isNotNull()
+    return (links.join(per_order, "order_id", "left").groupBy("customer_unique_id")
+            .agg(F.count("order_id").alias("orders"),
+                 F.coalesce(F.sum(F.when(named, F.col("_items"))), F.lit(0)).alias("items"),
+                 F.coalesce(_exact_sum_cents(F.when(named, F.col("_spend"))), F.lit(0).cast(SUM_TYPE)).alias("spend"),
+                 F.min("_first").alias("first_purchase"),
+                 F.max("_last").alias("last_purchase")))
 
 
 def average_ticket_by_quarter(raw) -> DataFrame:
