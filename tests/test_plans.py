@@ -2,7 +2,8 @@
 
 import pytest
 
-from starforge.plans import checks, cleaning, profiling, reports, star
+from starforge.operators.ids import number_rows
+from starforge.plans import checks, cleaning, materialize, profiling, reports, star
 
 
 def planned_fact(spark, folder):
@@ -84,3 +85,29 @@ def test_customer_value_matches_orders_to_people_once(spark):
     }
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 2
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins planned as on large tables: only tables marked as small are broadcast."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_numbering_shuffles_rows_once(spark, shuffled_joins):
+    rows = spark.range(100).selectExpr("id AS p", "id AS k", "'carried' AS payload")
+    plan = _plan(number_rows(rows, ["p", "k"], "rid"))
+    assert plan.count("SortMergeJoin") == 1  # the offsets; the crowded blocks are broadcast
+
+
+def test_fact_rows_carry_times_instead_of_texts(spark, data_root, scratch, shuffled_joins):
+    raw = star.read_star_inputs(spark, f"{data_root}/sf0.001")
+    fact = materialize.fact_from_written_lines(spark, raw, None, f"{scratch}/lines")
+    assert "order_id" not in fact.columns
+    plan = _plan(star.sales_lines(raw))
+    assert "hashpartitioning(_zip#" not in plan
+    moved = plan.split("Exchange hashpartitioning(customer_id#")[1].splitlines()[1]
+    assert "_purchase#" in moved and "order_purchase_timestamp#" not in moved and "order_delivered_customer_date#" not in moved
